@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parlake.operators.tables import ManagedTable
 from parlake.plans import models
+from parlake.session import work_dir
 from parlake.plans.flatten import stamp
 from parlake.sources.csv_text import AGENDA_COLUMNS, MEMBER_COLUMNS, parse_csv_files
 from parlake.sources.tables import read_table
@@ -58,6 +60,24 @@ def agenda_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_deliveries(None, delivery_records(agenda_files(spark, tables_dir)))
 
 
+def apply_agenda(spark: SparkSession, tables_dir: str, target: str) -> ManagedTable:
+    """Apply all landed agenda deliveries to the agenda table at ``target`` and commit it.
+
+    The new table is written beside the old one and swapped in by a manifest commit, so a failed
+    delivery leaves the previous agenda readable.
+    """
+    table = ManagedTable(spark, target)
+    records = delivery_records(agenda_files(spark, tables_dir))
+    current = table.read() if table.exists() else None
+    table.overwrite(apply_deliveries(current, records), "agenda")
+    return table
+
+
+def agenda(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the public-sitting agenda current from its CSV deliveries; returns the table after the last one."""
+    return apply_agenda(spark, tables_dir, target or work_dir(spark, "agenda")).read()
+
+
 def latest_member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the latest published member list (greatest landed_at, then path)."""
     files = read_table(spark, tables_dir, "csv_files").where(F.col("path").startswith("deputes/"))
