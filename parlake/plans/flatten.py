@@ -305,7 +305,8 @@ def vote_rows(groups: DataFrame, load_time=None, keep=()) -> DataFrame:
 
 def flatten_ballot_votes(docs: DataFrame, load_time=None) -> DataFrame:
     """One row per ballot, political group, vote position and named voter."""
-    return vote_rows(ballot_groups(parse_ballots(docs, keep=["landed_at"])), load_time)
+    groups = ballot_groups(parse_ballots(docs, keep=["landed_at"]), keep=["landed_at"])
+    return vote_rows(groups, load_time, keep=["landed_at"]).drop("landed_at")
 
 
 def flatten_ballot_group_summaries(docs: DataFrame) -> DataFrame:
