@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,15 +68,22 @@ def run_incremental(spark: SparkSession, tables_dir: str, model_names: Sequence[
     targets = {name: ManagedTable(spark, f"{root}/{name}") for name in model_names}
     report = []
     for run_no, cutoff in enumerate(cutoffs, start=1):
+        # Models of one dataset share the run's documents: the latest-landing shuffle runs once
+        # per dataset and run, and the persisted rows spill to disk when they outgrow memory.
         docs_cache: dict[str, DataFrame] = {}
+        shared = {ds for ds in (MODELS_BY_NAME[n].dataset for n in model_names)
+                  if sum(MODELS_BY_NAME[n].dataset == ds for n in model_names) > 1}
         for name in model_names:
             m = MODELS_BY_NAME[name]
             if m.dataset not in docs_cache:
-                docs_cache[m.dataset] = models.documents(spark, tables_dir, m.dataset, cutoff)
+                docs = models.documents(spark, tables_dir, m.dataset, cutoff)
+                docs_cache[m.dataset] = docs.persist(StorageLevel.MEMORY_AND_DISK) if m.dataset in shared else docs
             batch = m.flatten(docs_cache[m.dataset], cutoff)
             apply = append_new_parents if m.by_parent else append_new_keys
             part = apply(targets[name], batch, m.key, f"run-{run_no:04d}")
             report.append((name, run_no, int(part["rows"]), int(targets[name].row_count())))
+        for docs in docs_cache.values():
+            docs.unpersist()
     return targets, report
 
 
