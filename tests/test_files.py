@@ -21,6 +21,7 @@ def write(root, rel, text):
 
 
 def test_json_tree_scan(spark):
+    # Invented files, made up for the test.
     root = tempfile.mkdtemp(prefix="parlake-files-")
     write(root, "json/VT1.json", '{\n  "scrutin": {"uid": "V1"}\n}\n')
     write(root, "json/a/b/c/VT2.json", '{"scrutin": {"uid": "V2"}}')

@@ -29,6 +29,7 @@ def json_equal(a, b):
         return a == b
 
 
+# Invented ballot document, made up for the test.
 BALLOT = {"scrutin": {"uid": "V1", "numero": "1", "organeRef": "PO1", "legislature": "17",
           "dateScrutin": "2024-10-08", "titre": "l'article premier", "lieuVote": "Hémicycle",
           "sort": {"code": "adopté", "libelle": "Texte adopté"},
@@ -52,6 +53,7 @@ BALLOT = {"scrutin": {"uid": "V1", "numero": "1", "organeRef": "PO1", "legislatu
 def test_ballot_votes_shapes(spark):
     lone_group = {"scrutin": {"uid": "V2", "ventilationVotes": {"organe": {"groupes": {"groupe": {
         "organeRef": "PO30", "vote": {"decompteNominatif": {"pours": {"votant": {"acteurRef": "PA9"}}}}}}}}}}
+    # Made up for the test: a byte-order mark, a truncated document, an empty file and trailing junk.
     df = docs_df(spark, [json.dumps(BALLOT), "﻿" + json.dumps(lone_group, indent=2), '{"scrutin": {"uid": "V3"',
                          "", json.dumps(BALLOT) + " junk"])
     got = sorted((r.uid, r.groupe_organe, r.type_vote, r.acteurRef, r.parDelegation, r.numPlace, r.cause)
@@ -91,6 +93,7 @@ def test_cosigner_node_shapes(spark):
 
 def test_actor_and_mandates(spark):
     nil = {"@xmlns:xsi": "http://www.w3.org/2001/XMLSchema-instance", "@xsi:nil": "true"}
+    # Invented person record, made up for the test.
     person = {"acteur": {"uid": {"#text": "PA1"}, "uri_hatvp": "https://example.org/pa1",
               "etatCivil": {"ident": {"civ": "Mme", "prenom": "Zoé", "nom": "D'Exemple", "trigramme": "ZDE"},
                             "infoNaissance": {"dateNais": "1970-01-02", "villeNais": "Nîmes"}, "dateDeces": nil},
