@@ -10,11 +10,13 @@ from pyspark.sql import types as T
 
 from parlake.functions.json import (at_path, checked_parse, parse_valid, struct_from_paths, variant_kind,
                                     with_validity)
+from parlake.operators.tables import ManagedTable
+from parlake.session import work_dir
 from parlake.sources.landed import latest_landings, strip_bom
 from parlake.sources.tables import ARCHIVE_TABLES, read_table
 
 
-def validate_documents(spark: SparkSession, tables_dir: str, tables=ARCHIVE_TABLES) -> DataFrame:
+def document_validity(spark: SparkSession, tables_dir: str, tables=ARCHIVE_TABLES) -> DataFrame:
     """Per table and '.json' member, whether its latest landing is exactly one JSON object, and why not."""
     parts = []
     for table in tables:
@@ -24,6 +26,21 @@ def validate_documents(spark: SparkSession, tables_dir: str, tables=ARCHIVE_TABL
     return reduce(DataFrame.unionByName, parts)
 
 
+def validate_documents(spark: SparkSession, tables_dir: str, target_root: str | None = None,
+                       tables=ARCHIVE_TABLES) -> DataFrame:
+    """Check every landed JSON member and write the invalid ones to a quarantine table.
+
+    The check runs once and is committed as a table; the quarantine is then taken from it.
+    Returns the check of every member.
+    """
+    root = target_root or work_dir(spark, "validation")
+    checked = ManagedTable(spark, f"{root}/document_validity")
+    checked.overwrite(document_validity(spark, tables_dir, tables), "check")
+    quarantine = ManagedTable(spark, f"{root}/quarantine")
+    quarantine.overwrite(checked.read().where(~F.col("valid")), "check")
+    return checked.read()
+
+
 def document_versions(spark: SparkSession, tables_dir: str, tables=ARCHIVE_TABLES) -> DataFrame:
     """How each landed document changed across deliveries.
 

@@ -95,3 +95,24 @@ def test_active_mandates_text_rule(spark, sf001):
         if m[4] is not None and m[4][:10] <= "2025-01-15" and (m[5] is None or m[5][:10] >= "2025-01-15"))
     got = collections.Counter(tuple(r) for r in register.active_mandates_on_date(spark, sf001).collect())
     assert got == want
+
+
+def test_latest_state_merge_is_order_independent(spark, sf001):
+    states = amendments.amendment_state_landings(spark, sf001)
+    early = states.where("landed_at < timestamp'2025-03-01'")
+    late = states.where("landed_at >= timestamp'2025-03-01'")
+    once = amendments.latest_states(states)
+    late_first = amendments.latest_states(amendments.latest_states(late).unionByName(amendments.latest_states(early)))
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, late_first.collect()), key=str)
+
+
+def test_validate_documents_writes_quarantine(spark, odd_dir):
+    import tempfile
+    from parlake.operators.tables import ManagedTable
+    from parlake.plans import documents
+    root = tempfile.mkdtemp(prefix="parlake-validate-")
+    checked = documents.validate_documents(spark, odd_dir, target_root=root).collect()
+    bad = [r for r in checked if not r.valid]
+    assert bad and all(r.reason for r in bad) and all(r.reason is None for r in checked if r.valid)
+    quarantined = ManagedTable(spark, f"{root}/quarantine").read().collect()
+    assert sorted((r.source_table, r.member) for r in quarantined) == sorted((r.source_table, r.member) for r in bad)
