@@ -31,7 +31,7 @@ DISCOUNT = 0.5
 #: Never part of UTF-8: stands before and after every text.
 END = 0xFF
 #: Cells of the table (contexts x byte classes) that each worker holds, 4 bytes each.
-TRIE_CELLS = 1 << 25
+TRIE_CELLS = 1 << 24
 #: Words with counts that each worker holds; rarer ones are looked up with a join.
 FREQUENT_WORDS = 1 << 18
 #: Nodes of the trie that are sent to the workers.
@@ -39,7 +39,7 @@ TRIE_NODES = 1 << 21
 #: Bytes that are coded at a time; longer texts are coded window by window.
 WINDOW = 1 << 20
 #: Distinct words or byte strings that a counting task gathers before it passes them on.
-HELD_COUNTS = 1 << 19
+HELD_COUNTS = 1 << 18
 
 
 # ------------------------------------------------------------------ byte streams
@@ -242,10 +242,10 @@ def count_corpus(texts: DataFrame) -> DataFrame:
                 for some in by_size(lower):
                     parts.append(grams(some))
                     held += len(parts[-1][0])
-                    if held > 4 * HELD_COUNTS:
+                    if held > 8 * HELD_COUNTS:
                         parts = [merged(parts)]
                         held = len(parts[0][0])
-                        if held > 2 * HELD_COUNTS:
+                        if held > 4 * HELD_COUNTS:
                             yield gram_rows(parts[0])
                             parts, held = [], 0
                 if len(words) > HELD_COUNTS:
