@@ -28,6 +28,7 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
     "allowUnquotedFieldNames": "false",
     "allowBackslashEscapingAnyCharacter": "false",
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 Path = Sequence[str]
@@ -89,38 +90,55 @@ def checked_parse(content: Column, schema: T.StructType) -> tuple[Column, Column
     early, so the check element only survives when the text is one complete JSON value. A leading
     '{' makes that value an object. Returns ``(doc, valid)``; ``doc`` is NULL when not valid.
     """
+    parsed, digest = parse_with_check(content, schema)
+    valid = holds_one_object(content, parsed, digest)
+    return F.when(valid, F.get(parsed, 0)), valid
+
+
+def parse_with_check(content: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """The array that ``checked_parse`` describes, and the digest its check element must hold."""
     digest = F.md5(content)
     wrapped = F.concat(F.lit("["), content, F.lit(',{"' + CHECK_KEY + '":"'), digest, F.lit('"}]'))
     element = merge_structs(schema, T.StructType([T.StructField(CHECK_KEY, T.StringType())]))
-    parsed = F.from_json(wrapped, T.ArrayType(element), STRICT_JSON)
+    return F.from_json(wrapped, T.ArrayType(element), STRICT_JSON), digest
+
+
+def holds_one_object(content: Column, parsed: Column, digest: Column) -> Column:
     valid = (content.rlike(r"^[ \t\r\n]*\{")
              & (F.size(parsed) == 2)
              & (F.get(parsed, 1).getField(CHECK_KEY) == digest))
-    valid = F.coalesce(valid, F.lit(False))
-    return F.when(valid, F.get(parsed, 0)), valid
+    return F.coalesce(valid, F.lit(False))
+
+
+def parsed_once(docs: DataFrame, schema: T.StructType) -> DataFrame:
+    """``docs`` with ``doc`` (NULL when not valid) and ``valid``, each text parsed a single time.
+
+    The parse leaves a Generate step, which keeps the optimizer from copying it into every place
+    that reads a field.
+    """
+    parsed, digest = parse_with_check(F.col("content"), schema)
+    staged = docs.select("*", F.explode(F.array(F.struct(parsed.alias("parsed"), digest.alias("digest")))).alias("_once"))
+    valid = holds_one_object(F.col("content"), F.col("_once.parsed"), F.col("_once.digest"))
+    return (staged.withColumn("valid", valid)
+            .withColumn("doc", F.when(F.col("valid"), F.get("_once.parsed", F.lit(0)))).drop("_once"))
 
 
 def parse_valid(docs: DataFrame, schema: T.StructType, keep: Sequence[str] = ("member", "landed_at")) -> DataFrame:
     """Keep the valid documents of ``docs`` (column ``content``) with their parse in ``doc``."""
-    doc, valid = checked_parse(F.col("content"), schema)
-    return (docs.select(*keep, doc.alias("doc"), valid.alias("_valid"))
-                .where(F.col("_valid"))
-                .drop("_valid"))
+    return parsed_once(docs, schema).where(F.col("valid")).select(*keep, "doc")
 
 
 def with_validity(docs: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """All documents with ``valid`` and a short ``reason`` for invalid ones (``doc`` when a schema is given)."""
-    doc, valid = checked_parse(F.col("content"), schema or T.StructType([]))
+    checked, valid = parsed_once(docs, schema or T.StructType([])), F.col("valid")
     trimmed = F.regexp_replace(F.col("content"), r"^[ \t\r\n]+", "")
     reason = (F.when(valid, F.lit(None).cast("string"))
                .when(F.col("content") == "", F.lit("empty content"))
                .when(trimmed == "", F.lit("only white space"))
                .when(~trimmed.startswith("{"), F.lit("top-level value is not a JSON object"))
                .otherwise(F.lit("malformed JSON: truncated, trailing text or a syntax error")))
-    out = docs.withColumn("valid", valid).withColumn("reason", reason)
-    if schema is not None:
-        out = out.withColumn("doc", doc)
-    return out
+    out = checked.withColumn("reason", reason)
+    return out.drop("doc") if schema is None else out
 
 
 def variant_kind(node: Column) -> Column:

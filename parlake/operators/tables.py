@@ -59,12 +59,17 @@ class ManagedTable:
     def _commit(self, parts: list[dict], schema: T.StructType, expected_version: int) -> int:
         new_version = expected_version + 1
         path = self._Path(f"{self.location}/_manifest/{new_version:08d}.json")
+        draft = self._Path(f"{self.location}/_manifest/{uuid.uuid4().hex}.draft")
         body = json.dumps({"parts": parts, "schema": json.loads(schema.json())})
-        out = self._fs.create(path, False)  # fails when another writer committed this version
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        # The manifest appears whole or not at all; this fails when another writer committed this version.
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(path.toUri(), self.spark._jsc.hadoopConfiguration())
+        files.rename(draft, path, self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
         return new_version
 
     # ------------------------------------------------------------ reads

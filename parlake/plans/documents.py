@@ -52,7 +52,9 @@ def document_versions(spark: SparkSession, tables_dir: str, tables=ARCHIVE_TABLE
     for table in tables:
         files = read_table(spark, tables_dir, table).where(F.col("member").endswith(".json"))
         content = strip_bom(F.col("content"))
-        canonical = F.to_json(F.try_parse_json(content))
+        # In an array with a closing element, since trailing text after a value would pass unnoticed.
+        closed = F.try_parse_json(F.concat(F.lit("["), content, F.lit(",0]")))
+        canonical = F.when(F.try_variant_get(closed, "$[2]", "variant").isNull(), F.to_json(closed))
         version = F.when(canonical.isNotNull(), F.concat(F.lit("j:"), canonical)) \
                    .otherwise(F.concat(F.lit("t:"), F.col("content")))
         parts.append(files.select(F.lit(table).alias("source_table"), "member", "landed_at",

@@ -54,8 +54,9 @@ def load_json_dataset(spark: SparkSession, docs: DataFrame, raw: ManagedTable, q
         return {"rows_inserted": raw.row_count(), "rows_quarantined": quarantine.row_count(),
                 "rows_total": raw.row_count(), "skipped": True}
     staging = f"{staging_root or raw.location + '/staging'}/{uuid.uuid4().hex[:12]}"
-    raw_rows(docs, load_time).write.partitionBy("valid_doc").parquet(staging)
-    written = spark.read.parquet(staging)
+    rows = raw_rows(docs, load_time)
+    rows.write.partitionBy("valid_doc").parquet(staging)
+    written = spark.read.schema(rows.schema).parquet(staging)
     counts = {str(r["valid_doc"]).lower(): r["n"]
               for r in written.groupBy("valid_doc").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_valid, n_bad = int(counts.get("true", 0)), int(counts.get("false", 0))
@@ -64,10 +65,11 @@ def load_json_dataset(spark: SparkSession, docs: DataFrame, raw: ManagedTable, q
     q_schema = T.StructType([T.StructField("filename", T.StringType()), T.StructField("landed_at", T.TimestampType()),
                              T.StructField("reason", T.StringType()), T.StructField("date_T_insert", T.TimestampType())])
     name = f"load-{uuid.uuid4().hex[:8]}" if load_id is None else load_id
-    raw.commit_parts([{"name": name, "path": f"{staging}/valid_doc=true", "rows": n_valid, "absolute": True}],
-                     raw_schema, replace=True)
+    # The raw table tells whether a load is done, so it is committed last.
     quarantine.commit_parts([{"name": name, "path": f"{staging}/valid_doc=false", "rows": n_bad, "absolute": True}],
                             q_schema, replace=True)
+    raw.commit_parts([{"name": name, "path": f"{staging}/valid_doc=true", "rows": n_valid, "absolute": True}],
+                     raw_schema, replace=True)
     return {"rows_inserted": n_valid, "rows_quarantined": n_bad, "rows_total": raw.row_count()}
 
 

@@ -47,6 +47,9 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str], required: Sequence
     records = F.regexp_extract_all(strip_bom(F.col("content")), F.lit(RECORD_PATTERN), F.lit(0))
     with_header = files.select("path", "landed_at", records.alias("_records")) \
                        .withColumn("_header", split_fields(F.get(F.col("_records"), 0)))
+    for name in required:
+        missing = F.raise_error(F.concat(F.lit("CSV file "), F.col("path"), F.lit(f" has no column '{name}' in its header")))
+        with_header = with_header.where(F.when(~F.array_contains("_header", name), missing.cast("boolean")).otherwise(F.lit(True)))
     positions = [F.array_position(F.col("_header"), name).alias(f"_pos{i}") for i, name in enumerate(columns)]
     exploded = with_header.select("path", "landed_at", *positions,
                                   F.posexplode("_records").alias("record_no", "_record")) \
@@ -56,9 +59,5 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str], required: Sequence
     for i, name in enumerate(columns):
         pos = F.col(f"_pos{i}")
         value = F.get(fields, pos - 1)
-        if name in required:
-            value = F.when(pos == 0, F.raise_error(F.concat(F.lit("CSV file "), F.col("path"),
-                                                            F.lit(f" has no column '{name}' in its header"))))\
-                     .otherwise(value)
         out.append(value.cast("string").alias(name))
     return exploded.select(*out, "path", "landed_at", F.col("record_no").cast("int").alias("record_no"))

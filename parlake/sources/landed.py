@@ -17,7 +17,7 @@ BOM = "﻿"
 
 def strip_bom(content: Column) -> Column:
     """Drop one leading byte-order mark, keep everything else as delivered."""
-    return F.when(content.startswith(BOM), F.substring(content, 2, 1 << 30)).otherwise(content)
+    return F.when(content.startswith(BOM), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def member_filter(prefix: str = "", suffix: str = ".json") -> Column:
@@ -33,22 +33,19 @@ def latest_landings(files: DataFrame, prefix: str = "", suffix: str = ".json",
     """One row per member path: its latest landing (at or before ``cutoff`` when given).
 
     Returns ``archive, member, landed_at, content`` with the byte-order mark removed. Landings
-    that tie on time are copies of one file; the greatest archive name, then content, wins so
-    the choice is deterministic. The ranking runs as a window with a group limit, which Spark
+    that tie on time are copies of one file; the greatest archive name wins. The ranking runs as a window with a group limit, which Spark
     applies before the shuffle, so only one landing per member and input split is moved.
     """
     df = files.where(member_filter(prefix, suffix))
     if cutoff is not None:
         df = df.where(F.col("landed_at") <= (cutoff if isinstance(cutoff, Column) else F.lit(cutoff)))
-    order = Window.partitionBy("member").orderBy(F.col("landed_at").desc(), F.col("archive").desc(),
-                                                 F.col("content").desc())
+    order = Window.partitionBy("member").orderBy(F.col("landed_at").desc(), F.col("archive").desc())
     return (df.withColumn("_rank", F.row_number().over(order))
               .where(F.col("_rank") == 1)
               .select("archive", "member", "landed_at", strip_bom(F.col("content")).alias("content")))
 
 
 def all_landings(files: DataFrame, prefix: str = "", suffix: str = ".json") -> DataFrame:
-    """Every landing of the matching members, exact duplicate rows counted once, BOM removed."""
+    """Every landing of the matching members, repeated rows included, BOM removed."""
     return (files.where(member_filter(prefix, suffix))
-                 .distinct()
                  .select("archive", "member", "landed_at", strip_bom(F.col("content")).alias("content")))
