@@ -179,6 +179,6 @@ def is_nil_marker(text: Column) -> Column:
         F.array_contains(F.json_object_keys(text), "@xmlns:xsi"), F.lit(False))
 
 
-def unless_nil(text: Column) -> Column:
-    """NULL for a nil-marker object, the text otherwise."""
-    return F.when(is_nil_marker(text), F.lit(None).cast("string")).otherwise(text)
+def unless_nil(text: Column, node: Column) -> Column:
+    """NULL for a nil-marker object, the text otherwise; ``node`` is the same leaf as a VARIANT."""
+    return F.when(is_nil_marker(text) & (variant_kind(node) == "object"), F.lit(None).cast("string")).otherwise(text)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -84,12 +85,14 @@ class ManagedTable:
         m = self.manifest()
         return None if m is None else T.StructType.fromJson(m["schema"])
 
-    def read(self) -> DataFrame:
+    def read(self, names: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of the parts called ``names``."""
         m = self.manifest()
         if m is None:
             raise FileNotFoundError(f"no table at {self.location}")
         schema = T.StructType.fromJson(m["schema"])
-        paths = [self.part_location(p) for p in m["parts"] if p.get("rows", 1) > 0]
+        paths = [self.part_location(p) for p in m["parts"]
+                 if p.get("rows", 1) > 0 and (names is None or p["name"] in names)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -4,6 +4,7 @@ Each agenda delivery replaces the rows of the (Date, Heure) keys it carries: tar
 a key are deleted, then all the delivery's records are appended. Applying a batch of deliveries at
 once gives the same table as applying them one by one in (landed_at, path) order: a record
 survives unless a later delivery carries its key, and a record with a NULL key part never matches.
+Deliveries may arrive late or again: the table names each row's delivery, so the order stays known.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from parlake.operators.tables import ManagedTable
 from parlake.plans import models
 from parlake.session import work_dir
-from parlake.plans.flatten import stamp
-from parlake.sources.csv_text import AGENDA_COLUMNS, MEMBER_COLUMNS, parse_csv_files
+from parlake.sources.csv_text import (AGENDA_COLUMNS, AGENDA_REQUIRED, MEMBER_COLUMNS, MEMBER_REQUIRED,
+                                      parse_csv_files)
 from parlake.sources.tables import read_table
 
 AGENDA_KEY = ("Date", "Heure")
@@ -26,15 +27,9 @@ def agenda_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_files").where(F.col("path").startswith("agenda/"))
 
 
-def ingest_agenda_rows(files: DataFrame, load_time=None) -> DataFrame:
-    """Raw agenda rows: one per CSV record, with the file path and one load time."""
-    rows = parse_csv_files(files, AGENDA_COLUMNS)
-    return rows.select(*AGENDA_COLUMNS, F.col("path").alias("filename"), stamp(load_time))
-
-
 def delivery_records(files: DataFrame) -> DataFrame:
     """Agenda records stamped with their own delivery's landing time."""
-    rows = parse_csv_files(files, AGENDA_COLUMNS)
+    rows = parse_csv_files(files, AGENDA_COLUMNS, AGENDA_REQUIRED)
     return rows.select(*AGENDA_COLUMNS, F.col("path").alias("filename"), F.col("landed_at").alias("date_T_insert"))
 
 
@@ -43,16 +38,20 @@ def _has_key():
 
 
 def apply_deliveries(target: DataFrame | None, records: DataFrame) -> DataFrame:
-    """The agenda after applying a batch of deliveries (``records``) to ``target``, in order."""
-    last = F.max(F.struct("date_T_insert", "filename")).over(Window.partitionBy(*AGENDA_KEY))
-    surviving = (records.withColumn("_last", F.when(_has_key(), last))
-                 .where(~_has_key() | (F.struct("date_T_insert", "filename") == F.col("_last")))
-                 .select(*AGENDA_OUTPUT))
-    if target is None:
-        return surviving
-    carried = records.where(_has_key()).select(*AGENDA_KEY).distinct()
-    kept = target.join(carried, list(AGENDA_KEY), "left_anti").select(*AGENDA_OUTPUT)
-    return kept.unionByName(surviving)
+    """The agenda after applying a batch of deliveries (``records``) to ``target``, in order.
+
+    Records of a delivery that ``target`` already holds rows of are not added again.
+    """
+    if target is not None:
+        delivery = ["filename", "date_T_insert"]
+        fresh = records.join(target.select(*delivery).distinct(), delivery, "left_anti")
+        records = target.select(*AGENDA_OUTPUT).unionByName(fresh.select(*AGENDA_OUTPUT))
+    # Rows without a whole key need no partner, so a hash of the row spreads them over the tasks.
+    spread = F.when(~_has_key(), F.xxhash64(*AGENDA_OUTPUT))
+    last = F.max(F.struct("date_T_insert", "filename")).over(Window.partitionBy(*AGENDA_KEY, spread))
+    return (records.withColumn("_last", last)
+            .where(~_has_key() | (F.struct("date_T_insert", "filename") == F.col("_last")))
+            .select(*AGENDA_OUTPUT))
 
 
 def agenda_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def latest_member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the latest published member list (greatest landed_at, then path)."""
     files = read_table(spark, tables_dir, "csv_files").where(F.col("path").startswith("deputes/"))
     newest = files.orderBy(F.col("landed_at").desc(), F.col("path").desc()).limit(1)
-    return parse_csv_files(newest, MEMBER_COLUMNS, required=["identifiant"])
+    return parse_csv_files(newest, MEMBER_COLUMNS, MEMBER_REQUIRED)
 
 
 def member_list_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

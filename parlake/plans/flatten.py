@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parlake.functions.json import (at_path, parse_valid, project, struct_from_paths, unless_nil,
+from parlake.functions.json import (STRICT_JSON, at_path, parse_valid, project, struct_from_paths, unless_nil,
                                     variant_values)
 from parlake.functions.paths import amendment_path_columns
 
@@ -173,7 +173,10 @@ def _paths(fields):
 ACTOR_SCHEMA = struct_from_paths(_paths(ACTOR_FIELDS))
 ACTOR_MANDATES_SCHEMA = struct_from_paths([MANDATE_LIST, ("acteur", "uid", "#text")])
 MANDATE_SCHEMA = struct_from_paths(_paths(MANDATE_FIELDS))
-MANDATE_BODY_SCHEMA = struct_from_paths([("uid",), ("acteurRef",), ("organes", "organeRef")],
+# The actor's leaves with their kind of node, to tell an object from a string with the same text.
+ACTOR_NODES_SCHEMA = struct_from_paths(_paths(ACTOR_FIELDS), {path: T.VariantType() for path in _paths(ACTOR_FIELDS)})
+MANDATE_BODY_SCHEMA = struct_from_paths([("uid",), ("acteurRef",), ("typeOrgane",), ("dateDebut",), ("dateFin",),
+                                         ("organes", "organeRef")],
                                         {("organes", "organeRef"): T.VariantType()})
 BODY_SCHEMA = struct_from_paths(_paths(BODY_FIELDS))
 COUNTRY_SCHEMA = struct_from_paths(_paths(COUNTRY_FIELDS))
@@ -207,9 +210,13 @@ COSIGNER_COLUMNS = ["uid", "acteurRef", "date_T_insert"]
 def flatten_actors(docs: DataFrame, load_time=None, nil_aware: bool = False) -> DataFrame:
     """One row per person document; with ``nil_aware`` nil-marker objects become NULL."""
     cols = project(F.col("doc"), ACTOR_FIELDS)
-    if nil_aware:
-        cols = [unless_nil(c).alias(name) for c, (name, _) in zip(cols, ACTOR_FIELDS)]
-    return parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at"]).select(*cols, stamp(load_time))
+    if not nil_aware:
+        return parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at"]).select(*cols, stamp(load_time))
+    nodes = F.from_json("content", ACTOR_NODES_SCHEMA, STRICT_JSON)
+    parsed = (parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at", "content"])
+              .select("landed_at", "doc", F.explode(F.array(nodes)).alias("nodes")))
+    return parsed.select(*[unless_nil(c, at_path(F.col("nodes"), path)).alias(name)
+                           for c, (name, path) in zip(cols, ACTOR_FIELDS)], stamp(load_time))
 
 
 def mandate_elements(docs: DataFrame, element_schema: T.StructType, keep=()) -> DataFrame:
@@ -231,6 +238,13 @@ def flatten_mandate_bodies(docs: DataFrame) -> DataFrame:
                     F.explode(variant_values(F.col("m.organes.organeRef"))).alias("organeRef"))
 
 
+def flatten_group_terms(docs: DataFrame) -> DataFrame:
+    """One row per political-group mandate and body it names, with its first and last day as written."""
+    m = mandate_elements(docs, MANDATE_BODY_SCHEMA).where(F.col("m.typeOrgane") == "GP")
+    return m.select("m.acteurRef", "m.dateDebut", "m.dateFin",
+                    F.explode(variant_values(F.col("m.organes.organeRef"))).alias("organeRef"))
+
+
 def flatten_bodies(docs: DataFrame, load_time=None) -> DataFrame:
     """One row per body document."""
     return parse_valid(docs, BODY_SCHEMA, keep=["landed_at"]).select(*project(F.col("doc"), BODY_FIELDS), stamp(load_time))
@@ -309,6 +323,13 @@ def flatten_ballot_votes(docs: DataFrame, load_time=None) -> DataFrame:
     return vote_rows(groups, load_time, keep=["landed_at"]).drop("landed_at")
 
 
+def dated_votes(docs: DataFrame) -> DataFrame:
+    """The named votes of ballots with ``date_scrutin``, their ballot's date as written."""
+    keep = ["landed_at", "date_scrutin"]
+    parsed = parse_ballots(docs, keep=["landed_at"]).withColumn("date_scrutin", F.col("doc.scrutin.dateScrutin"))
+    return vote_rows(ballot_groups(parsed, keep=keep), keep=keep)
+
+
 def flatten_ballot_group_summaries(docs: DataFrame) -> DataFrame:
     """One row per ballot and group entry with the published tallies and majority position."""
     groups = ballot_groups(parse_ballots(docs, keep=[]))

@@ -27,7 +27,7 @@ from parlake.plans.flatten import DEFAULT_LOAD_TIME, stamp
 from parlake.plans.models import DOCUMENT_SOURCES, documents
 from parlake.plans.runs import DEFAULT_CUTOFFS
 from parlake.session import work_dir
-from parlake.sources.csv_text import MEMBER_COLUMNS, parse_csv_files
+from parlake.sources.csv_text import AGENDA_REQUIRED, MEMBER_COLUMNS, MEMBER_REQUIRED, parse_csv_files
 from parlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -113,19 +113,29 @@ def load_csv_dataset(spark: SparkSession, files: DataFrame, raw: ManagedTable, c
     return {"rows_inserted": int(part["rows"]), "rows_quarantined": 0, "rows_total": raw.row_count()}
 
 
+# The nine raw datasets of a full ingestion run, in load order.
+JSON_DATASETS = ("scrutins", "reunions", "amendements", "acteurs", "deports", "organes", "pays")
+CSV_DATASETS = {"agenda": ("agenda/", agenda_plan.AGENDA_COLUMNS, AGENDA_REQUIRED),
+                "deputes": ("deputes/", MEMBER_COLUMNS, MEMBER_REQUIRED)}
+
+
+def ingest_csv(spark: SparkSession, tables_dir: str, dataset: str, load_time=None,
+               target_root: str | None = None) -> tuple[ManagedTable, dict]:
+    """Load one CSV dataset into ``raw_<dataset>`` under ``target_root``."""
+    raw = ManagedTable(spark, f"{target_root or work_dir(spark, 'raw')}/raw_{dataset}")
+    prefix, columns, required = CSV_DATASETS[dataset]
+    files = read_table(spark, tables_dir, "csv_files").where(F.col("path").startswith(prefix))
+    return raw, load_csv_dataset(spark, files, raw, columns, required, load_time)
+
+
 def ingest_agenda_csv(spark: SparkSession, tables_dir: str, load_time=None, target_root: str | None = None) -> DataFrame:
     """Load every sitting-agenda CSV file into raw_agenda: one row per record, with lineage."""
-    root = target_root or work_dir(spark, "raw")
-    raw = ManagedTable(spark, f"{root}/raw_agenda")
-    load_csv_dataset(spark, agenda_plan.agenda_files(spark, tables_dir), raw, agenda_plan.AGENDA_COLUMNS,
-                     agenda_plan.AGENDA_KEY, load_time)
-    return raw.read()
+    return ingest_csv(spark, tables_dir, "agenda", load_time, target_root)[0].read()
 
 
-# The nine raw datasets of a full ingestion run, in load order.
-JSON_DATASETS = ("scrutins", "reunions", "amendements", "acteurs", "deports", "organes", "pays")
-CSV_DATASETS = {"agenda": ("agenda/", agenda_plan.AGENDA_COLUMNS, agenda_plan.AGENDA_KEY),
-                "deputes": ("deputes/", MEMBER_COLUMNS, ("identifiant",))}
+def ingest_member_csv(spark: SparkSession, tables_dir: str, load_time=None, target_root: str | None = None) -> DataFrame:
+    """Load every published member list into raw_deputes: one row per record, with lineage."""
+    return ingest_csv(spark, tables_dir, "deputes", load_time, target_root)[0].read()
 
 
 def refresh_all_raw_tables(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None,
@@ -142,9 +152,7 @@ def refresh_all_raw_tables(spark: SparkSession, tables_dir: str, load_time: dt.d
         raw = ManagedTable(spark, f"{root}/raw_{dataset}")
         try:
             if dataset in CSV_DATASETS:
-                prefix, columns, required = CSV_DATASETS[dataset]
-                files = read_table(spark, tables_dir, "csv_files").where(F.col("path").startswith(prefix))
-                stats = load_csv_dataset(spark, files, raw, columns, required, load_time)
+                _, stats = ingest_csv(spark, tables_dir, dataset, load_time, root)
             else:
                 _, stats = ingest_dataset(spark, tables_dir, dataset, load_time, root)
         except Exception as exc:  # keep the previous table and report the failure
@@ -201,43 +209,21 @@ def count_loaded_rows(spark: SparkSession, tables_dir: str, cutoffs: Sequence[dt
     return spark.createDataFrame(report, schema)
 
 
-def resume_after_interruption(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None,
-                              interrupt_after: float = 1.0, target_root: str | None = None) -> DataFrame:
-    """Start the amendment raw load, cancel it after ``interrupt_after`` seconds, then run it again.
+def load_amendments_once(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None,
+                         target_root: str | None = None) -> DataFrame:
+    """Load the amendments of one load time into raw_amendements; a restart finishes or skips the load.
 
     The load writes into a fresh staging folder and becomes visible only through one manifest
     commit named after the load time. A load stopped before that commit leaves the previous table
     in place and is redone; a load stopped after it is recognised and not repeated. Either way the
     result equals one uninterrupted run.
     """
-    import threading
-    import time
-
     root = target_root or work_dir(spark, "raw")
     load_time = load_time or DEFAULT_LOAD_TIME
     load_id = f"load-{load_time.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}"
     raw = ManagedTable(spark, f"{root}/raw_amendements")
     quarantine = ManagedTable(spark, f"{root}/quarantine_amendements")
-
-    def run():
-        docs = documents(spark, tables_dir, "amendements")
-        return load_json_dataset(spark, docs, raw, quarantine, load_time, f"{root}/staging", load_id)
-
-    group = f"parlake-{load_id}-{uuid.uuid4().hex[:6]}"
-    outcome = {}
-
-    def first_attempt():
-        spark.sparkContext.setJobGroup(group, "raw amendment load", interruptOnCancel=True)
-        try:
-            outcome["stats"] = run()
-        except Exception as exc:
-            outcome["error"] = exc
-
-    worker = threading.Thread(target=first_attempt)
-    worker.start()
-    time.sleep(interrupt_after)
-    spark.sparkContext.cancelJobGroup(group)
-    worker.join()
-    log.info("first attempt: %s", outcome)
-    run()
+    stats = load_json_dataset(spark, documents(spark, tables_dir, "amendements"), raw, quarantine, load_time,
+                              f"{root}/staging", load_id)
+    log.info("amendment load %s: %s", load_id, stats)
     return raw.read()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlake.plans import models
+from parlake.plans.flatten import dated_votes, flatten_group_terms
 
 DEFAULT_ON_DATE = "2025-01-15"
 
@@ -50,32 +52,53 @@ def meetings_per_body_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(F.col("cycleDeVieEtat") == "Confirmé", 1)).alias("confirmed")))
 
 
+def references(rows: DataFrame, source: str, links: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """The non-NULL references of ``rows``; ``links`` lists (kind, referring column, kind of target)."""
+    found = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(target).alias("target"),
+                               F.col(column).alias("missing_ref")) for kind, column, target in links])
+    return rows.select(F.col(source).alias("source_uid"), F.inline(found)).where(F.col("missing_ref").isNotNull())
+
+
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References between flattened records that point at no loaded record.
 
-    Each check is an anti-join of the referring rows against the distinct target keys; the
-    targets (people, bodies, amendments) are keyed tables, joined by shuffle or, when adaptive
-    execution measures them small, by broadcast.
+    Each table gives all its references in one pass; one anti-join then holds them against the
+    keys of people, bodies and amendments.
+    """
+    bodies, amendments = models.bodies(spark, tables_dir), models.amendments(spark, tables_dir)
+    refs = reduce(DataFrame.unionByName, [
+        references(models.ballot_votes(spark, tables_dir), "uid",
+                   [("vote_actor", "acteurRef", "person"), ("vote_group", "groupe_organe", "body")]),
+        references(models.mandate_bodies(spark, tables_dir), "mandate_uid", [("mandate_body", "organeRef", "body")]),
+        references(bodies, "uid", [("body_parent", "organeParent", "body")]),
+        references(amendments, "uid", [("amendment_author", "refAuteur", "person"),
+                                       ("amendment_parent", "amendementParentRef", "amendment")]),
+        references(models.amendment_cosigners(spark, tables_dir), "uid", [("cosigner_actor", "acteurRef", "person")]),
+    ])
+    keys = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(target).alias("target"), F.col("uid").alias("missing_ref"))
+        for target, rows in (("person", models.actors(spark, tables_dir)), ("body", bodies), ("amendment", amendments))])
+    return (refs.distinct().join(keys, ["target", "missing_ref"], "left_anti")
+            .select("kind", "source_uid", "missing_ref"))
+
+
+def votes_outside_own_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named votes published under a group that the register does not give the deputy on the ballot's day.
+
+    A deputy's group terms travel as one short array, so every vote meets them in a single join.
     """
-    votes = models.ballot_votes(spark, tables_dir)
-    people = models.actors(spark, tables_dir).select(F.col("uid").alias("_key")).distinct()
-    bodies_all = models.bodies(spark, tables_dir)
-    body_keys = bodies_all.select(F.col("uid").alias("_key")).distinct()
-    am = models.amendments(spark, tables_dir)
-    am_keys = am.select(F.col("uid").alias("_key")).distinct()
-    checks = [
-        ("vote_actor", votes, "uid", "acteurRef", people),
-        ("vote_group", votes, "uid", "groupe_organe", body_keys),
-        ("mandate_body", models.mandate_bodies(spark, tables_dir), "mandate_uid", "organeRef", body_keys),
-        ("body_parent", bodies_all, "uid", "organeParent", body_keys),
-        ("amendment_author", am, "uid", "refAuteur", people),
-        ("amendment_parent", am, "uid", "amendementParentRef", am_keys),
-        ("cosigner_actor", models.amendment_cosigners(spark, tables_dir), "uid", "acteurRef", people),
-    ]
-    parts = []
-    for kind, rows, source, ref, targets in checks:
-        refs = rows.where(F.col(ref).isNotNull()).select(F.col(source).alias("source_uid"),
-                                                         F.col(ref).alias("missing_ref"))
-        missing = refs.join(targets, refs.missing_ref == targets._key, "left_anti")
-        parts.append(missing.select(F.lit(kind).alias("kind"), "source_uid", "missing_ref"))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    terms = (flatten_group_terms(models.documents(spark, tables_dir, "acteurs"))
+             .where(F.col("acteurRef").isNotNull() & F.col("organeRef").isNotNull() & F.col("dateDebut").isNotNull())
+             .groupBy("acteurRef")
+             .agg(F.collect_set(F.struct("organeRef", F.substring("dateDebut", 1, 10).alias("first_day"),
+                                         F.substring("dateFin", 1, 10).alias("last_day"))).alias("terms")))
+    votes = (dated_votes(models.documents(spark, tables_dir, "scrutins"))
+             .where(F.col("acteurRef").isNotNull() & F.col("groupe_organe").isNotNull()
+                    & F.col("date_scrutin").isNotNull()))
+    day = F.substring("date_scrutin", 1, 10)
+    current = F.filter("terms", lambda t: (t.first_day <= day) & (t.last_day.isNull() | (t.last_day >= day)))
+    own = F.transform(current, lambda t: t.organeRef)
+    return (votes.join(terms, "acteurRef", "left").withColumn("own", own)
+            .where(~F.coalesce(F.array_contains("own", F.col("groupe_organe")), F.lit(False)))
+            .select("uid", "date_scrutin", "acteurRef", "groupe_organe", "type_vote",
+                    F.array_max("own").alias("own_group")))

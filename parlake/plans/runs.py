@@ -3,7 +3,8 @@
 A run at cut-off ``c`` sees, per member path, the latest landing at or before ``c``, keeps valid
 JSON objects, flattens them with ``date_T_insert = c`` and applies each model's incremental rule.
 Targets are ``ManagedTable`` folders; each run's append is a part named after the run, so a
-restarted run neither loses nor duplicates rows and a failed run leaves the targets as they were.
+restarted run neither loses nor duplicates rows. A run counts for all its models at once, when it
+enters the list of finished runs: ``read_model`` shows no part of a run that stopped midway.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,17 @@ REPORT_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructFi
                               T.StructField("rows_added", T.LongType()), T.StructField("rows_total", T.LongType())])
 
 
+def finished_runs(spark: SparkSession, root: str) -> ManagedTable:
+    """The list of finished runs below ``root``: one part name ``<run>/<model>`` per model, no rows."""
+    return ManagedTable(spark, f"{root}/finished_runs")
+
+
+def read_model(spark: SparkSession, root: str, model: str) -> DataFrame:
+    """A model's table below ``root`` as its last finished run left it."""
+    done = [p["name"].split("/") for p in finished_runs(spark, root).parts()]
+    return ManagedTable(spark, f"{root}/{model}").read({run for run, name in done if name == model})
+
+
 def run_incremental(spark: SparkSession, tables_dir: str, model_names: Sequence[str],
                     cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS, target_root: str | None = None) -> tuple[
                         dict[str, ManagedTable], list[tuple]]:
@@ -66,7 +79,7 @@ def run_incremental(spark: SparkSession, tables_dir: str, model_names: Sequence[
     """
     root = target_root or work_dir(spark, "models")
     targets = {name: ManagedTable(spark, f"{root}/{name}") for name in model_names}
-    report = []
+    finished, report = finished_runs(spark, root), []
     for run_no, cutoff in enumerate(cutoffs, start=1):
         # Models of one dataset share the run's documents: the latest-landing shuffle runs once
         # per dataset and run, and the persisted rows spill to disk when they outgrow memory.
@@ -84,14 +97,19 @@ def run_incremental(spark: SparkSession, tables_dir: str, model_names: Sequence[
             report.append((name, run_no, int(part["rows"]), int(targets[name].row_count())))
         for docs in docs_cache.values():
             docs.unpersist()
+        known = {p["name"] for p in finished.parts()}
+        entries = [f"run-{run_no:04d}/{name}" for name in model_names]
+        finished.commit_parts([{"name": e, "path": "", "rows": 0} for e in entries if e not in known],
+                              REPORT_SCHEMA, replace=False)
     return targets, report
 
 
 def _incremental_target(model: str):
     def job(spark: SparkSession, tables_dir: str, cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS,
             target_root: str | None = None) -> DataFrame:
-        targets, _ = run_incremental(spark, tables_dir, [model], cutoffs, target_root)
-        return targets[model].read()
+        root = target_root or work_dir(spark, "models")
+        run_incremental(spark, tables_dir, [model], cutoffs, root)
+        return read_model(spark, root, model)
     job.__name__ = f"append_new_{model}"
     job.__doc__ = (f"The {model} table kept incrementally across the cut-off runs (first version wins); "
                    "returns the target after the last run.")
@@ -125,9 +143,9 @@ def load_audit(spark: SparkSession, tables_dir: str, cutoffs: Sequence[dt.dateti
                target_root: str | None = None) -> DataFrame:
     """Distinct load times of seven model tables after their incremental loads, labelled by source."""
     root = target_root or work_dir(spark, "audit")
-    targets, _ = run_incremental(spark, tables_dir, [name for _, name in AUDITED], cutoffs, root)
+    run_incremental(spark, tables_dir, [name for _, name in AUDITED], cutoffs, root)
     agenda_table = agenda_plan.apply_agenda(spark, tables_dir, f"{root}/agenda")
-    parts = [targets[name].read().select(F.lit(label).alias("source"), "date_T_insert")
+    parts = [read_model(spark, root, name).select(F.lit(label).alias("source"), "date_T_insert")
              for label, name in AUDITED]
     parts.append(agenda_table.read().select(F.lit("agenda").alias("source"), "date_T_insert"))
     out = parts[0]
@@ -160,3 +178,29 @@ def full_refresh_models(spark: SparkSession, tables_dir: str, load_time: dt.date
     report.append(("agenda", int(part["rows"])))
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(report, schema)
+
+
+# The declared key of each model table.
+MODEL_KEYS = ({name: ("uid",) for name, _, _ in FULL_REFRESH}
+              | {"ballot_votes": ("uid", "acteurRef"), "amendment_cosigners": ("uid", "acteurRef"),
+                 "agenda": agenda_plan.AGENDA_KEY})
+
+
+def key_check(rows: DataFrame, model: str, key: Sequence[str]) -> DataFrame:
+    """One row: how many rows ``rows`` has, how many lack a part of ``key``, how many whole keys repeat."""
+    whole = F.lit(True)
+    for column in key:
+        whole = whole & F.col(column).isNotNull()
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).select("n", whole.alias("whole"))
+    return (counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                       F.coalesce(F.sum(F.when(~F.col("whole"), F.col("n"))), F.lit(0)).alias("null_keys"),
+                       F.count(F.when(F.col("whole") & (F.col("n") > 1), 1)).alias("repeated_keys"))
+            .select(F.lit(model).alias("model"), "*",
+                    ((F.col("null_keys") == 0) & (F.col("repeated_keys") == 0)).alias("passed")))
+
+
+def check_model_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the declared key of each of the ten model tables is filled and unique."""
+    tables = {name: flatten(models.documents(spark, tables_dir, dataset)) for name, dataset, flatten in FULL_REFRESH}
+    tables["agenda"] = agenda_plan.agenda_current(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [key_check(rows, name, MODEL_KEYS[name]) for name, rows in tables.items()])

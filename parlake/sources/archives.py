@@ -8,8 +8,10 @@ central directory for listings, so listing never decompresses contents.
 
 from __future__ import annotations
 
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from io import BytesIO
 
@@ -68,7 +70,59 @@ def expand_zip_members(archives: DataFrame, members: Sequence[str] = ()) -> Data
     return archives.select("archive", "landed_at", "bytes").mapInPandas(expand, EXPANDED_SCHEMA)
 
 
-def read_archives(spark, path: str, glob: str = "*.zip") -> DataFrame:
-    """Archives stored as files, read with the ``binaryFile`` source (path, modification time, bytes)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return files.selectExpr("path as archive", "modificationTime as landed_at", "content as bytes")
+CHECK_SCHEMA = T.StructType([T.StructField("archive", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+                             T.StructField("intact", T.BooleanType())])
+# What reading a damaged archive can raise.
+DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, ValueError)
+PIECE = 1 << 20
+
+
+def _is_intact(data: bytes) -> bool:
+    """Whether every member can be read to its end and matches its recorded CRC-32."""
+    try:
+        with zipfile.ZipFile(BytesIO(data)) as zf:
+            for info in zf.infolist():
+                with zf.open(info) as member:
+                    while member.read(PIECE):
+                        pass
+        return True
+    except DAMAGE:
+        return False
+
+
+def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"archive": batch["archive"], "landed_at": batch["landed_at"],
+                            "intact": [_is_intact(data) for data in batch["bytes"]]})
+
+
+def check_archives(archives: DataFrame) -> DataFrame:
+    """Per archive, whether it is a complete ZIP whose members match their checksums."""
+    return archives.select("archive", "landed_at", "bytes").mapInPandas(_check, CHECK_SCHEMA)
+
+
+def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for archive, landed_at, data in zip(batch["archive"], batch["landed_at"], batch["bytes"]):
+            out, size = [], 0
+            with zipfile.ZipFile(BytesIO(data)) as zf:
+                # A name stored twice stands for its last entry.
+                for name, info in {i.filename: i for i in zf.infolist()}.items():
+                    if not name.endswith(".json"):
+                        continue
+                    try:
+                        text = zf.read(info).decode("utf-8")
+                    except UnicodeDecodeError:
+                        text = None
+                    out.append((archive, landed_at, name, text))
+                    size += info.file_size
+                    if size > 16 * PIECE:
+                        yield pd.DataFrame(out, columns=EXPANDED_SCHEMA.fieldNames())
+                        out, size = [], 0
+            if out:
+                yield pd.DataFrame(out, columns=EXPANDED_SCHEMA.fieldNames())
+
+
+def json_members(archives: DataFrame) -> DataFrame:
+    """One row per '.json' member of intact archives; ``content`` is NULL where it is not UTF-8 text."""
+    return archives.select("archive", "landed_at", "bytes").mapInPandas(_documents, EXPANDED_SCHEMA)

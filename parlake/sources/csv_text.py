@@ -22,7 +22,9 @@ RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 AGENDA_COLUMNS = ("Date", "Heure", "Objet", "Organe", "Statut")
+AGENDA_REQUIRED = ("Date", "Heure")
 MEMBER_COLUMNS = ("identifiant", "Prénom", "Nom", "Département", "Circonscription", "Groupe politique (abrégé)")
+MEMBER_REQUIRED = ("identifiant",)
 
 
 def split_fields(record: Column) -> Column:

@@ -82,21 +82,22 @@ def as_list(node):
     return []
 
 
+def votes_of(doc):
+    """The named votes of one ballot document."""
+    uid = text(get(doc, "scrutin", "uid"))
+    for g in as_list(get(doc, "scrutin", "ventilationVotes", "organe", "groupes", "groupe")):
+        if not isinstance(g, dict):
+            continue
+        for label, bucket in (("pour", "pours"), ("contre", "contres"), ("abstention", "abstentions"),
+                              ("nonVotant", "nonVotants")):
+            for v in as_list(get(g, "vote", "decompteNominatif", bucket, "votant")):
+                v = v if isinstance(v, dict) else {}
+                yield (uid, text(g.get("organeRef")), label, text(v.get("acteurRef")), text(v.get("mandatRef")),
+                       text(v.get("parDelegation")), text(v.get("numPlace")), text(v.get("causePositionVote")))
+
+
 def ballot_votes(tables_dir):
-    out = []
-    for _, (_, doc) in latest_docs(tables_dir, "ballot_files", "json/").items():
-        uid = text(get(doc, "scrutin", "uid"))
-        for g in as_list(get(doc, "scrutin", "ventilationVotes", "organe", "groupes", "groupe")):
-            if not isinstance(g, dict):
-                continue
-            for label, bucket in (("pour", "pours"), ("contre", "contres"), ("abstention", "abstentions"),
-                                  ("nonVotant", "nonVotants")):
-                for v in as_list(get(g, "vote", "decompteNominatif", bucket, "votant")):
-                    v = v if isinstance(v, dict) else {}
-                    out.append((uid, text(g.get("organeRef")), label, text(v.get("acteurRef")),
-                                text(v.get("mandatRef")), text(v.get("parDelegation")), text(v.get("numPlace")),
-                                text(v.get("causePositionVote"))))
-    return out
+    return [vote for _, doc in latest_docs(tables_dir, "ballot_files", "json/").values() for vote in votes_of(doc)]
 
 
 def values_of(node):
