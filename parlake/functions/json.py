@@ -133,6 +133,7 @@ def with_validity(docs: DataFrame, schema: T.StructType | None = None) -> DataFr
     checked, valid = parsed_once(docs, schema or T.StructType([])), F.col("valid")
     trimmed = F.regexp_replace(F.col("content"), r"^[ \t\r\n]+", "")
     reason = (F.when(valid, F.lit(None).cast("string"))
+               .when(F.col("content").isNull(), F.lit("not UTF-8 text"))
                .when(F.col("content") == "", F.lit("empty content"))
                .when(trimmed == "", F.lit("only white space"))
                .when(~trimmed.startswith("{"), F.lit("top-level value is not a JSON object"))

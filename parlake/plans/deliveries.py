@@ -58,9 +58,8 @@ def load_archive_deliveries(spark: SparkSession, tables_dir: str, load_time=None
 
     members = (json_members(chosen).withColumn("dataset", dataset_of(F.col("archive"), F.col("member")))
                .where(F.col("dataset").isNotNull()).withColumn("content", strip_bom(F.col("content"))))
-    reason = F.when(F.col("content").isNull(), F.lit("not UTF-8 text")).otherwise(F.col("reason"))
     rows = with_validity(members).select("archive", F.col("content").alias("json"), F.col("member").alias("filename"),
-                                         reason.alias("reason"), stamp(load_time), "dataset", "valid")
+                                         "reason", stamp(load_time), "dataset", "valid")
     staging = f"{root}/staging/{uuid.uuid4().hex[:12]}"
     rows.write.partitionBy("dataset", "valid").parquet(staging)
     written = spark.read.schema(rows.schema).parquet(staging)

@@ -28,6 +28,8 @@ from parlake.plans.models import DOCUMENT_SOURCES, documents
 from parlake.plans.runs import DEFAULT_CUTOFFS
 from parlake.session import work_dir
 from parlake.sources.csv_text import AGENDA_REQUIRED, MEMBER_COLUMNS, MEMBER_REQUIRED, parse_csv_files
+from parlake.sources.files import scan_json_documents
+from parlake.sources.landed import strip_bom
 from parlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -104,6 +106,22 @@ ingest_body_files = _ingest_job("organes", "body")
 ingest_country_files = _ingest_job("pays", "country")
 
 
+def load_json_folder(spark: SparkSession, folder: str, sub_folder: str = "json", load_time=None,
+                     target_root: str | None = None) -> DataFrame:
+    """Load a folder tree that holds one JSON document per file into the table ``raw_folder``.
+
+    Every '.json' file below ``sub_folder`` gives a row with its path relative to ``folder``; empty and
+    invalid ones go to ``quarantine_folder`` with a reason. The number of rows loaded is logged.
+    """
+    root = target_root or work_dir(spark, "raw")
+    raw = ManagedTable(spark, f"{root}/raw_folder")
+    files = scan_json_documents(spark, folder, sub_folder)
+    stats = load_json_dataset(spark, files.withColumn("content", strip_bom(F.col("content"))), raw,
+                              ManagedTable(spark, f"{root}/quarantine_folder"), load_time, f"{root}/staging")
+    log.info("loaded %s/%s: %s", folder, sub_folder, stats)
+    return raw.read()
+
+
 def load_csv_dataset(spark: SparkSession, files: DataFrame, raw: ManagedTable, columns: Sequence[str],
                      required: Sequence[str], load_time=None) -> dict:
     """Parse CSV files by header name and replace the raw table; a file missing a required column fails it."""
