@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -169,10 +170,13 @@ def full_refresh_models(spark: SparkSession, tables_dir: str, load_time: dt.date
     root = target_root or work_dir(spark, "refresh")
     load_time = load_time or fl.DEFAULT_LOAD_TIME
     report = []
-    for name, dataset, flatten in FULL_REFRESH:
-        table = ManagedTable(spark, f"{root}/{name}")
-        part = replace_table(table, flatten(models.documents(spark, tables_dir, dataset), load_time))
-        report.append((name, int(part["rows"])))
+    for dataset, rebuilt in groupby(FULL_REFRESH, lambda model: model[1]):
+        # Models of one dataset share its documents; the persisted rows spill to disk when they outgrow memory.
+        docs = models.documents(spark, tables_dir, dataset).persist(StorageLevel.MEMORY_AND_DISK)
+        for name, _, flatten in rebuilt:
+            part = replace_table(ManagedTable(spark, f"{root}/{name}"), flatten(docs, load_time))
+            report.append((name, int(part["rows"])))
+        docs.unpersist()
     agenda_table = ManagedTable(spark, f"{root}/agenda")
     part = replace_table(agenda_table, agenda_plan.agenda_current(spark, tables_dir))
     report.append(("agenda", int(part["rows"])))
