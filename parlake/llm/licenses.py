@@ -25,8 +25,9 @@ TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0 [(the \"License\")]",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met",
-    "cc-by-licence": "Licensed under [a] [the] [Creative Commons] [Attribution] CC BY <version:2>",
-    "cc-by-nc": "Licensed under [a] [the] CC BY-NC [SA] [ND] <version:2>",
+    "cc-by-4.0": "Licensed under [a] [the] [Creative Commons] [Attribution] CC BY 4.0",
+    "cc-by-nc-4.0": "Licensed under [a] [the] [Creative Commons] [Attribution-NonCommercial] CC BY-NC 4.0",
+    "cc-by-sa-4.0": "Licensed under [a] [the] [Creative Commons] [Attribution-ShareAlike] CC BY-SA 4.0",
     "gpl-2.0": "Licensed under the [terms of the] GNU General Public License, version 2",
     "gpl-3.0": "Licensed under the [terms of the] GNU General Public License, version 3",
     "gpl-notice": "This <program:6> is free software[;] you can redistribute it and/or modify it under the terms of the GNU "

@@ -332,7 +332,8 @@ def test_phrases_and_templates(spark):
              "Copyright 2020 Some One. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
              "associated documentation files (the \"Software\"), to deal in the Software without restriction, including",
              "Permission is hereby granted, free of charge, to no person obtaining a copy of this software and associated documentation "
-             "files (the Software), to deal in the Software without restriction", "Licensed under CC BY-NC 4.0.", "émit license"]
+             "files (the Software), to deal in the Software without restriction", "Licensed under CC BY-NC 4.0.", "émit license",
+             "This work is licensed under a Creative Commons Attribution (CC BY 4.0) license"]
     rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "text", ["doc_id"]).collect()
     got = {r.kept.doc_id: tuple(r)[1:] for r in rows}
     assert got[0] == (5, 1, 3, 3, "mit", "mit,mit-release", 1.0)
@@ -340,7 +341,7 @@ def test_phrases_and_templates(spark):
     assert got[2] == (4, 2, 0, 2, "mit", "mit", 0.5)
     assert got[3] == got[4] == (0, 0, None, None, "", "", 0.0)
     assert got[5][5] == "mit-notice" and got[6][5] == ""
-    assert "cc-by-nc" in got[7][5] and got[8][1] == 0
+    assert got[7][5] == "cc-by,cc-by-nc-4.0" and got[8][1] == 0 and got[9][5] == "cc-by,cc-by-4.0"
 
 
 # ------------------------------------------------------------------ empty tables
