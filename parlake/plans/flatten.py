@@ -363,3 +363,17 @@ def cosigner_rows(parsed: DataFrame, load_time=None, keep=()) -> DataFrame:
 
 def flatten_amendment_cosigners(docs: DataFrame, load_time=None) -> DataFrame:
     return cosigner_rows(parse_amendments(docs, keep=["landed_at"]), load_time)
+
+
+def flatten_signatures(docs: DataFrame) -> DataFrame:
+    """One row per amendment and signature: uid, sort, acteurRef, and whether it is the author's or a co-signer's."""
+    def signed(acteur: Column, as_author: bool) -> Column:
+        return F.struct(acteur.alias("acteurRef"), F.lit(as_author).alias("as_author"))
+
+    doc, fields = F.col("doc"), dict(AMENDMENT_FIELDS)
+    author = F.array(signed(at_path(doc, fields["refAuteur"]), True))
+    cosigners = F.transform(variant_values(at_path(doc, COSIGNER_NODE)), lambda acteur: signed(acteur, False))
+    return parse_amendments(docs, keep=[]).select(
+        *project(doc, [(name, fields[name]) for name in ("uid", "sort")]),
+        F.inline(F.concat(author, F.coalesce(cosigners, F.array().cast(T.ArrayType(T.StructType([
+            T.StructField("acteurRef", T.StringType()), T.StructField("as_author", T.BooleanType())])))))))
