@@ -25,6 +25,29 @@ def test_recusals(spark, sf001):
     assert want and bag(models.recusals(spark, sf001).drop("date_T_insert")) == want
 
 
+def meeting(doc):
+    return texts(
+        doc.get("reunion"), "uid", "timeStampDebut", "lieu.lieuRef", "lieu.libelleLong", "cycleDeVie.etat", "demandeur",
+        "organeReuniRef", "visioConference", "sessionRef", "ouverturePresse", "captationVideo", "ODJ.convocationODJ.item",
+        "ODJ.resumeODJ.item", "compteRenduRef", "identifiants.numSeanceJO", "identifiants.idJO", "identifiants.quantieme",
+        "identifiants.DataSeance")
+
+
+def test_meetings(spark, sf001):
+    want = collections.Counter(meeting(doc) for _, doc in ref.latest_docs(sf001, "meeting_files", "json/reunion/").values())
+    assert want and bag(models.meetings(spark, sf001).drop("date_T_insert")) == want
+
+
+def test_append_new_meetings_keeps_first_versions(spark, sf001):
+    want, known = collections.Counter(), set()
+    for cutoff in runs.DEFAULT_CUTOFFS:
+        docs = ref.latest_docs(sf001, "meeting_files", "json/reunion/", cutoff=cutoff).values()
+        new = [row for row in (meeting(doc) for _, doc in docs) if row[0] is not None and row[0] not in known]
+        known.update(row[0] for row in new)
+        want.update((*row, cutoff.replace(tzinfo=None)) for row in new)
+    assert want and bag(runs.append_new_meetings(spark, sf001).where("uid IS NOT NULL")) == want
+
+
 def test_meeting_agenda_items(spark, sf001):
     want = collections.Counter()
     for _, doc in ref.latest_docs(sf001, "meeting_files", "json/reunion/").values():
