@@ -1,25 +1,27 @@
 """Prediction by partial matching: how many digits a byte model learnt from the corpus needs for a text.
 
 The model is a trie of byte contexts. A byte is predicted from the longest context (up to ``ORDER``
-bytes) that the trie knows. If the byte never followed that context, the model pays for an escape,
+bytes) that occurred in training. If the byte never followed that context, the model pays for an escape,
 leaves out the bytes that the longer context could have predicted, and tries the next shorter one.
 Escapes are estimated by discounting: of a context's N successors, every distinct one gives up
 ``DISCOUNT`` occurrences, so a context with many different successors escapes more often.
 
-Counting runs as one pass over the texts and a shuffled sum. The trie that every task reads is
-bounded: contexts enter it by frequency until ``TRIE_CELLS`` is used up; what rarer ones predicted
-counts as escape to their shorter suffix. All counts cover all training texts.
+Counting runs as one pass over the texts and a shuffled sum. The model grows with the corpus and stays
+in Spark as a whole. What a byte costs depends on it and its ``ORDER`` predecessors only, so every task
+holds the costs of the most frequent such strings, and all others are looked up with a join. Their costs
+come from parts of the trie: contexts that end in the same ``SHARED`` bytes have all that their
+predictions need in one part, but for strings so short that every part can have them.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +32,14 @@ ORDER = 5
 DISCOUNT = 0.5
 #: Never part of UTF-8: stands before and after every text.
 END = 0xFF
-#: Cells of the table (contexts x byte classes) that each worker holds, 4 bytes each.
-TRIE_CELLS = 1 << 24
+#: Contexts that end in the same bytes, this many, are in the same part of the trie.
+SHARED = 3
+#: Byte strings in a part of the trie, on average.
+PART_STRINGS = 1 << 18
+#: Byte strings with costs that each worker holds, at most half of the slots; others are looked up with a join.
+FREQUENT_STRINGS = 1 << 21
 #: Words with counts that each worker holds; rarer ones are looked up with a join.
 FREQUENT_WORDS = 1 << 18
-#: Nodes of the trie that are sent to the workers.
-TRIE_NODES = 1 << 21
 #: Bytes that are coded at a time; longer texts are coded window by window.
 WINDOW = 1 << 20
 #: Distinct words or byte strings that a counting task gathers before it passes them on.
@@ -90,112 +94,138 @@ def by_size(texts: list[bytes], most: int = WINDOW):
 
 
 # ------------------------------------------------------------------ the trie
+def packed(stream: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Every byte with its ``order`` predecessors in one integer, as if end marks stood before the stream."""
+    padded = np.concatenate([np.full(order, END, np.uint8), stream])
+    keys = np.zeros(len(stream), np.int64)
+    for k in range(order + 1):
+        keys <<= 8
+        keys |= padded[k:k + len(stream)]
+    return keys
+
+
+def log(x: np.ndarray) -> np.ndarray:
+    return np.where(x > 1e-9, np.log10(np.maximum(x, 1e-9)), 0.0)
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.searchsorted(keys, wanted).clip(0, len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 @dataclass
-class Trie:
-    """Contexts as rows of ``child``: row 0 is no context, row 1 the empty one."""
+class Contexts:
+    """Contexts of one length with log10 values; strings are their successors, contexts included."""
+
+    strings: np.ndarray       # sorted strings: a context and its successor
+    log_weight: np.ndarray    # string -> discounted count
+    keys: np.ndarray          # sorted contexts
+    log_total: np.ndarray     # context -> count of its successors
+    escape: np.ndarray        # context -> probability of an escape when tried first
+    after_total: np.ndarray   # context -> total of the next shorter one without its own bytes
+    after_escape: np.ndarray  # context -> probability of an escape from that shorter one
 
-    classes: np.ndarray      # byte -> column of child; the last column stands for bytes never seen
-    child: np.ndarray        # (contexts, columns) -> node, 0 if none
-    log_weight: np.ndarray   # node -> log10 of its discounted count
-    first: np.ndarray        # node -> log10 probability when its context is the first one tried
-    escape: np.ndarray       # context -> log10 probability of an escape when tried first
-    after_total: np.ndarray  # context -> log10 total of the next shorter one without its own bytes
-    after_escape: np.ndarray # context -> log10 probability of an escape from that shorter one
-    floor: float             # log10 probability of a byte that no context knows
+
+@dataclass
+class Trie:
+    """Contexts by length, and the log10 probability of a byte that no context knows."""
+
+    levels: list[Contexts]
+    floor: float
+
+    def costs(self, keys: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each string after the bytes before it."""
+        cost, at = np.zeros(len(keys)), np.arange(len(keys))
+        # What the next shorter context weighs without the bytes of the last one, and an escape from it.
+        spent, entered, total, escape = np.zeros(len(keys)), np.zeros(len(keys), bool), np.zeros(len(keys)), np.zeros(len(keys))
+        for k in range(len(self.levels) - 1, -1, -1):
+            level = self.levels[k]
+            string, hit = find(level.strings, keys & ((1 << 8 * (k + 1)) - 1))
+            context, known = find(level.keys, (keys >> 8) & ((1 << 8 * k) - 1))
+            if len(level.keys):
+                cost[at[hit]] = (spent + level.log_weight[string] - np.where(entered, total, level.log_total[context]))[hit]
+                spent = spent + np.where(known, np.where(entered, escape, level.escape[context]), 0)
+                total = np.where(known, level.after_total[context], total)
+                escape = np.where(known, level.after_escape[context], escape)
+            left = ~hit
+            at, keys, spent, entered, total, escape = (x[left] for x in (at, keys, spent, entered | known, total, escape))
+        cost[at] = spent + self.floor
+        return cost
 
 
 def build_trie(nodes: dict[int, tuple[np.ndarray, np.ndarray]],
                contexts: dict[int, tuple[np.ndarray, np.ndarray]], order: int = ORDER) -> Trie:
-    """``nodes``: by length, sorted strings and counts; ``contexts``: by length, strings and their successors' total."""
-    ids, parents, symbols, counts, suffixes = {0: np.array([1])}, [], [], [], []
-    keys, at = {0: np.zeros(1, np.int64)}, 2
-    for length in range(1, order + 2):
-        key, count = nodes.get(length, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-
-        def find(wanted, size):
-            where = np.searchsorted(keys[size], wanted).clip(0, max(0, len(keys[size]) - 1))
-            return np.where(keys[size][where] == wanted, ids[size][where], 0) if len(keys[size]) else np.zeros(len(wanted), int)
-
-        parent = find(key >> 8, length - 1)
-        key, count, parent = key[parent > 0], count[parent > 0], parent[parent > 0]
-        keys[length], ids[length] = key, at + np.arange(len(key))
-        at += len(key)
-        parents.append(parent)
-        symbols.append(key & 0xFF)
-        counts.append(count)
-        suffixes.append(find(key & ((1 << 8 * (length - 1)) - 1), length - 1))
-    rows = 2 + sum(len(keys[k]) for k in range(1, order + 1))
-    parent, symbol, count, suffix = (np.concatenate(x).astype(np.int64) for x in (parents, symbols, counts, suffixes))
-    node = np.arange(2, 2 + len(parent))
-    used = np.unique(symbol)
-    classes = np.full(256, len(used), np.int64)
-    classes[used] = np.arange(len(used))
-    child = np.zeros((rows, len(used) + 1), np.int32)
-    child[parent, classes[symbol]] = node
-
-    total = np.zeros(rows)
-    for length, (key, n) in contexts.items():
-        if not len(keys[length]) or not len(key):
-            continue
-        where = np.searchsorted(keys[length], key).clip(0, len(keys[length]) - 1)
-        known = keys[length][where] == key
-        total[ids[length][where[known]]] = n[known]
-    weight = np.concatenate([[0, 0], count - DISCOUNT])
-    own = np.bincount(parent, weights=count - DISCOUNT, minlength=rows)[:rows]
-    shorter = np.concatenate([[0, 0], suffix])[:rows]
-    # What a context's own successors weigh in the next shorter context.
-    again = child[shorter[parent], classes[symbol]]
-    shared = np.bincount(parent, weights=np.where(shorter[parent] > 0, weight[again], 0), minlength=rows)[:rows]
-
-    def log(x):
-        return np.where(x > 1e-9, np.log10(np.maximum(x, 1e-9)), 0.0)
-
-    left = total[shorter] - shared
-    log_weight = log(weight)
-    first = log_weight - np.concatenate([[0, 0], log(total)[parent]])
-    escape = log(total - own) - log(total)
-    after_escape = log(total[shorter] - own[shorter]) - log(left)
-    floor = -float(np.log10(max(1, 256 - np.count_nonzero(parent == 1))))
-    return Trie(classes, child, log_weight, first, escape, log(left), after_escape, floor)
-
-
-def byte_costs(trie: Trie, stream: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """``nodes``: by length, sorted strings and counts; ``contexts``: by length, strings and their successors' total.
+
+    Without its last or first byte, every string must be there as a context or shorter string.
+    """
+    levels, none = [], (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    weights = totals = owns = None
+    for k in range(order + 1):
+        (string, count), (key, total) = nodes.get(k + 1, none), contexts.get(k, none)
+        weight, parent = count - DISCOUNT, np.searchsorted(key, string >> 8)
+        own = np.bincount(parent, weights=weight, minlength=len(key))
+        if k and len(key):
+            shorter = levels[-1]
+            same = np.searchsorted(shorter.strings, string & ((1 << 8 * k) - 1))
+            above = np.searchsorted(shorter.keys, key & ((1 << 8 * (k - 1)) - 1))
+            left = totals[above] - np.bincount(parent, weights=weights[same], minlength=len(key))
+            after_total, after_escape = log(left), log(totals[above] - owns[above]) - log(left)
+        else:
+            after_total = after_escape = np.zeros(len(key))
+        levels.append(Contexts(string, log(weight), key, log(total), log(total - own) - log(total), after_total, after_escape))
+        weights, totals, owns = weight, total, own
+    return Trie(levels, -math.log10(max(1, 256 - len(levels[0].strings))))
+
+
+class FrequentStrings:
+    """Costs of the most frequent strings, each in the slot that its hash gives; of two for one slot, the rarer is left out."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, costs: np.ndarray):
+        self.bits = max(1, (2 * len(keys)).bit_length())
+        self.keys, self.values = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
+        order = np.argsort(counts, kind="stable")
+        slots = self._slots(keys[order])
+        last = len(slots) - 1 - np.unique(slots[::-1], return_index=True)[1]
+        self.keys[slots[last]], self.values[slots[last]] = keys[order][last], costs[order][last]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def costs(self, keys: np.ndarray) -> np.ndarray:
+        """As those of the trie, NaN for strings that are not held."""
+        slots = self._slots(keys)
+        return np.where(self.keys[slots] == keys, self.values[slots], np.nan)
+
+
+def byte_costs(model: Trie | FrequentStrings, stream: np.ndarray, order: int = ORDER) -> np.ndarray:
     """log10 probability of each byte of ``stream`` after the bytes before it."""
-    n, table, width = len(stream), trie.child.ravel(), trie.child.shape[1]
-    symbol = trie.classes[stream]
-    known = [table[width + symbol]]
-    for _ in range(order):
-        longer = np.zeros(n, np.int32)
-        longer[1:] = table[known[-1][:-1].astype(np.int64) * width + symbol[1:]]
-        known.append(longer)
-    cost = trie.first[known[order]]
-    at = np.flatnonzero(known[order] == 0)
-    last, spent = np.zeros(len(at), np.int64), np.zeros(len(at))
-    for k in range(order, -1, -1):
-        context = np.where(at > 0, known[k - 1][at - 1], 0) if k else np.ones(len(at), np.int64)
-        node, entered = known[k][at], last > 0
-        hit = node > 0
-        cost[at[hit]] = (spent + np.where(entered, trie.log_weight[node] - trie.after_total[last], trie.first[node]))[hit]
-        spent += np.where(context > 0, np.where(entered, trie.after_escape[last], trie.escape[context]), 0)
-        last = np.where(context > 0, context, last)
-        at, last, spent = at[~hit], last[~hit], spent[~hit]
-    cost[at] = spent + trie.floor
-    return cost
-
-
-def text_costs(trie: Trie, texts: list[bytes], order: int = ORDER, window: int = WINDOW) -> np.ndarray:
-    """log10 probability of each whole text, its end included."""
+    return model.costs(packed(stream, order))
+
+
+def text_costs(model: Trie | FrequentStrings, texts: list[bytes], order: int = ORDER, window: int = WINDOW,
+               missing: list[tuple[np.ndarray, np.ndarray]] | None = None) -> np.ndarray:
+    """log10 probability of each whole text, its end included.
+
+    Strings that the model doesn't hold add nothing; they go to ``missing``, with the positions of their texts.
+    """
     out = np.zeros(len(texts))
     done = 0
     for run in by_size(texts, window):
         stream, starts, coded = lay_out(run, order)
-        for a in range(0, len(stream), window):
-            lead = max(0, a - order)
-            cost = np.where(coded[a:a + window], byte_costs(trie, stream[lead:a + window], order)[a - lead:], 0)
-            doc = max(0, int(np.searchsorted(starts, a, "right")) - 1)
-            cuts = np.concatenate([[a], starts[doc + 1:np.searchsorted(starts, a + len(cost), "left")]]) - a
-            cuts = cuts[np.concatenate([[True], cuts[1:] > 0])] if doc or a else np.concatenate([[0], cuts[1:]])
-            out[done + doc:done + doc + len(cuts)] += np.add.reduceat(cost, cuts.astype(np.int64))
+        for a in range(order, len(stream), window):
+            at = a + np.flatnonzero(coded[a:a + window])
+            keys = packed(stream[a - order:a + window], order)[at - a + order]
+            cost = model.costs(keys)
+            text = done + np.searchsorted(starts, at, "right") - 1
+            unknown = np.isnan(cost)
+            if unknown.any():
+                missing.append((text[unknown], keys[unknown]))
+                cost[unknown] = 0
+            out += np.bincount(text, weights=cost, minlength=len(texts))
         done += len(run)
     return out
 
@@ -203,17 +233,11 @@ def text_costs(trie: Trie, texts: list[bytes], order: int = ORDER, window: int =
 # ------------------------------------------------------------------ learning from the corpus
 @dataclass
 class CorpusModel:
-    """What the scoring tasks share: the trie's strings, and frequent words with the log10 of their share."""
+    """What the scoring tasks share: frequent byte strings, and frequent words with the log10 of their share."""
 
-    nodes: dict[int, tuple[np.ndarray, np.ndarray]]
-    contexts: dict[int, tuple[np.ndarray, np.ndarray]]
+    strings: FrequentStrings
     words: dict[bytes, float]
 
-    @cached_property
-    def trie(self) -> Trie:
-        """Built once in each worker, since the table is much larger than what it is made from."""
-        return build_trie(self.nodes, self.contexts)
-
 
 def count_corpus(texts: DataFrame) -> DataFrame:
     """Counts ``n`` of every lower-case ``word`` (the empty word is a text's end) and every byte string ``gram``.
@@ -259,11 +283,11 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, schema).groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn(texts: DataFrame) -> tuple[CorpusModel, DataFrame, int, int]:
+def learn(texts: DataFrame) -> tuple[CorpusModel, DataFrame, DataFrame, int, int]:
     """Learn from the texts in the one (binary) column of ``texts``.
 
-    Returns the shared model, the table of words too rare for it with their counts, the number of
-    tokens and the number of distinct tokens.
+    Returns the shared model, the table of words too rare for it with their counts, the counts of all
+    byte strings, the number of tokens and the number of distinct tokens.
     """
     spark, home = texts.sparkSession, work_dir(texts.sparkSession, "byte-model")
     count_corpus(texts).write.parquet(f"{home}/counts")
@@ -275,32 +299,39 @@ def learn(texts: DataFrame) -> tuple[CorpusModel, DataFrame, int, int]:
     frequent = words.where(F.col("size") >= least).select("word", "n").toArrow()
     share = np.log10((frequent["n"].to_numpy() + 1) / (tokens + distinct + 1)) if len(frequent) else []
 
-    strings = (counts.where(F.col("gram").isNotNull())
-               .select("n", F.explode(F.array(*[
-                   F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("key"))
-                   for k in range(1, ORDER + 2)])).alias("s"))
-               .groupBy("s.length", "s.key").agg(F.sum("n").alias("n")))
-    strings.write.parquet(f"{home}/strings")
-    strings = spark.read.parquet(f"{home}/strings").withColumn("size", size_class())
-    inner = F.col("length") <= ORDER
-    spread = strings.groupBy("size").agg(F.count("*").alias("nodes"), F.count_if(inner).alias("contexts"),
-                                         F.count_if(F.col("length") == 1).alias("bytes")).collect()
-    width = 1 + sum(r["bytes"] for r in spread)
-    least_string = max(least_class({r["size"]: r["contexts"] for r in spread}, TRIE_CELLS // width),
-                       least_class({r["size"]: r["nodes"] for r in spread}, TRIE_NODES))
-
-    def by_length(rows):
-        table = rows.toArrow()
-        length, key, n = (table[c].to_numpy() for c in ("length", "key", "n"))
-        order = np.lexsort([key, length])
-        length, key, n = length[order], key[order], n[order]
-        return {int(k): (key[length == k], n[length == k]) for k in np.unique(length)}
-
-    nodes = by_length(strings.where(F.col("size") >= least_string).select("length", "key", "n"))
-    totals = (strings.groupBy((F.col("length") - 1).alias("length"), F.shiftright("key", 8).alias("key"))
-              .agg(F.sum("n").alias("n")).where(size_class() >= least_string))
-    model = CorpusModel(nodes, by_length(totals), dict(zip(frequent["word"].to_pylist(), map(float, share), strict=True)))
-    return model, words.where(F.col("size") < least).select("word", "n"), tokens, distinct
+    strings = counts.where(F.col("gram").isNotNull()).select("gram", "n")
+    spread = {r["size"]: r["count"] for r in strings.groupBy(size_class().alias("size")).count().collect()}
+    total = F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))
+    held = (strings.withColumn("total", total).where(size_class() >= least_class(spread, FREQUENT_STRINGS))
+            .select("gram", "n", (F.log10(F.col("n") - DISCOUNT) - F.log10("total")).alias("cost")).toArrow())
+    model = CorpusModel(FrequentStrings(*(held[c].to_numpy() for c in ("gram", "n", "cost"))),
+                        dict(zip(frequent["word"].to_pylist(), map(float, share), strict=True)))
+    return model, words.where(F.col("size") < least).select("word", "n"), strings, tokens, distinct
+
+
+def string_costs(asked: DataFrame, strings: DataFrame) -> DataFrame:
+    """The ``cost`` of each distinct ``gram`` in ``asked`` under the whole model; ``strings``: all with their counts ``n``."""
+    low = (1 << 8 * SHARED) - 1
+    # Strings of up to SHARED bytes, of which there are few, go to every part.
+    short = strings.groupBy(F.col("gram").bitwiseAND(F.lit(low)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    shared = asked.sparkSession.sparkContext.broadcast((short["gram"].to_numpy(), short["n"].to_numpy()))
+    parts = math.ceil((strings.count() + 1) / PART_STRINGS)
+    part = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(F.lit(low))), F.lit(parts)).alias("part")
+
+    def run(left, right):
+        wanted = left["gram"].to_numpy()
+        if not len(wanted):
+            return pa.table({"gram": pa.array([], pa.int64()), "cost": pa.array([], pa.float64())})
+        nodes, contexts = {}, {}
+        for k in range(1, ORDER + 2):
+            key, n = shared.value if k <= SHARED else (right["gram"].to_numpy(), right["n"].to_numpy())
+            if len(key):
+                nodes[k] = merged([(key & ((1 << 8 * k) - 1), n)])
+                contexts[k - 1] = merged([(nodes[k][0] >> 8, nodes[k][1])])
+        return pa.table({"gram": wanted, "cost": build_trie(nodes, contexts).costs(wanted)})
+
+    return (asked.select("gram").distinct().select("gram", part).groupBy("part")
+            .cogroup(strings.select("gram", "n", part).groupBy("part")).applyInArrow(run, "gram long, cost double"))
 
 
 def score_texts(rows: DataFrame, id_column: str, text_column: str, train: Column) -> DataFrame:
@@ -314,22 +345,22 @@ def score_texts(rows: DataFrame, id_column: str, text_column: str, train: Column
     """
     spark = rows.sparkSession
     text = F.coalesce(quoted(text_column).cast("string"), F.lit("")).cast("binary").alias("text")
-    model, rare, tokens, distinct = learn(rows.where(train).select(text))
+    model, rare, strings, tokens, distinct = learn(rows.where(train).select(text))
     shared = spark.sparkContext.broadcast(model)
     source = rows.select(F.monotonically_increasing_id().alias("row"), quoted(id_column).alias("id"), text)
     id_type = source.schema["id"].dataType
     schema = T.StructType([
         T.StructField("row", T.LongType()), T.StructField("id", id_type), T.StructField("word", T.BinaryType()),
-        T.StructField("n", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+        T.StructField("gram", T.LongType()), T.StructField("n", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
         T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
 
     def run(batches):
-        known_words = shared.value.words
-        trie = shared.value.trie
+        known_words, known_strings = shared.value.words, shared.value.strings
         for batch in batches:
             for part in slices(batch, 500):
                 row, texts = part.column(0).to_pylist(), [x.lower() for x in part.column(2).to_pylist()]
-                scores = text_costs(trie, texts)
+                missing = []
+                scores = text_costs(known_strings, texts, missing=missing)
                 n_tokens, n_known, base, from_row, words, n = [], [], [], [], [], []
                 for r, x in zip(row, texts, strict=True):
                     found = x.split()
@@ -350,22 +381,33 @@ def score_texts(rows: DataFrame, id_column: str, text_column: str, train: Column
                 # No word holds a space: these keys meet no word and spread evenly.
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array([b" %d" % r for r in row], pa.binary()),
-                     pa.nulls(len(row), pa.int64()), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
+                     pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.int64()), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
                      pa.array(base, pa.float64()), pa.array(scores)], names=schema.names)
                 if words:
-                    none = lambda kind: pa.nulls(len(words), kind)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(from_row, pa.int64()), none(part.column(1).type), pa.array(words, pa.binary()),
-                         pa.array(n, pa.int64()), none(pa.int64()), none(pa.int64()), none(pa.float64()),
-                         none(pa.float64())], names=schema.names)
-
+                    yield partly(part, row=pa.array(from_row, pa.int64()), word=pa.array(words, pa.binary()), n=pa.array(n, pa.int64()))
+                numbers = part.column(0).to_numpy()
+                for text, unknown in missing:
+                    yield partly(part, row=pa.array(numbers[text]), gram=pa.array(unknown))
+
+    def partly(part, **columns):
+        """Rows with these columns only."""
+        size, kinds = len(columns["row"]), {"id": part.column(1).type, "word": pa.binary(), "base_score": pa.float64(), "score": pa.float64()}
+        return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(size, kinds.get(c, pa.int64()))) for c in schema.names],
+                                          names=schema.names)
+
+    home = work_dir(spark, "byte-scores")
+    source.mapInArrow(run, schema).write.parquet(f"{home}/parts")
+    parts = spark.read.schema(schema).parquet(f"{home}/parts")
+    asked = parts.where(F.col("gram").isNotNull()).select("row", "gram")
+    more = asked.join(string_costs(asked, strings), "gram").select("row", F.col("cost").alias("more"))
     seen = F.coalesce(F.col("seen"), F.lit(0))
-    looked_up = source.mapInArrow(run, schema).join(rare.withColumnRenamed("n", "seen"), "word", "left")
+    looked_up = (parts.where(F.col("gram").isNull()).drop("gram").join(rare.withColumnRenamed("n", "seen"), "word", "left")
+                 .unionByName(more, allowMissingColumns=True))
     return (looked_up.groupBy("row").agg(
                 F.max("id").alias(id_column), F.max("n_tokens").alias("n_tokens"),
                 (F.max("n_known") + F.sum(F.when(seen > 0, F.col("n")).otherwise(0))).alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
                 (F.max("base_score") + F.coalesce(F.sum(F.col("n") * F.log10((seen + 1) / F.lit(float(tokens + distinct + 1)))),
                                                   F.lit(0.0))).alias("base_score"),
-                F.max("score").alias("score"))
+                (F.max("score") + F.coalesce(F.sum("more"), F.lit(0.0))).alias("score"))
             .drop("row"))

@@ -95,6 +95,19 @@ def test_scores_equal_a_model_made_of_dictionaries(spark, docs):
             assert got[k].score == pytest.approx(slow_cost(learnt, texts[k], compression.ORDER)), texts[k]
 
 
+def test_scores_do_not_depend_on_what_workers_hold(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: r.score for r in compression.score_texts(docs, "doc_id", "text", F.col("doc_id") % 5 != 0).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(compression, "FREQUENT_STRINGS", 40)
+    monkeypatch.setattr(compression, "PART_STRINGS", 100)
+    assert scores() == pytest.approx(whole)
+    texts = {k: t.encode().lower() for k, t in texts_of(docs).items()}
+    for k in (5, 10, 65, 70):
+        assert whole[k] == pytest.approx(slow_cost([t for i, t in texts.items() if i % 5], texts[k], compression.ORDER))
+
+
 def test_byte_probabilities_add_up_and_windows_do_not_matter():
     texts = [(t or "").encode() for t, _ in made_up_texts()]
     found = compression.merged([compression.grams(texts)])
