@@ -20,24 +20,75 @@ from parlake.llm.text import annotate
 #: Phrases that name a licence, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Notices as their licences word them, and their labels.
+_WARRANTY = ("THIS SOFTWARE IS PROVIDED BY <provider:20> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+             "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT "
+             "SHALL <liable:20> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+             "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+             "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+             "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+             "DAMAGE")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: [<mark:1>] Redistributions of source code must retain the above copyright notice, this list of conditions "
+        "and the following disclaimer. [<mark:1>] Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_ADVERTISING = ("[<mark:1>] All advertising materials mentioning features or use of this software must display the following "
+                "acknowledgement: This product includes software developed by <developer:30>. ")
+_ENDORSEMENT = ("[<mark:1>] Neither the name of <holder:20> nor the names of its contributors may be used to endorse or promote products "
+                "derived from this software without specific prior written permission. ")
+
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_NO_WARRANTY = (" THE SOFTWARE IS PROVIDED \"AS IS\" AND <provider:12> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+                "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <liable:12> BE LIABLE FOR ANY SPECIAL, DIRECT, "
+                "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+                "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+                "THIS SOFTWARE")
+
+#: Creative Commons licences: what their short names add to CC BY, and their long names.
+_COMMONS = {"": "Attribution", "-nc": "Attribution NonCommercial", "-sa": "Attribution ShareAlike", "-nd": "Attribution NoDerivatives",
+            "-nc-sa": "Attribution NonCommercial ShareAlike", "-nc-nd": "Attribution NonCommercial NoDerivatives"}
+
+
+def _commons() -> dict[str, list[str]]:
+    """Templates for short names, long names and both, of all versions; spellings of the long names differ."""
+    found = {}
+    for part, name in _COMMONS.items():
+        names = [name]
+        for joined, split in (("NonCommercial", "Non Commercial"), ("ShareAlike", "Share Alike"), ("NoDerivatives", "No Derivatives"),
+                              ("NoDerivatives", "NoDerivs")):
+            names += [x.replace(joined, split) for x in names if joined in x]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            short = f"CC BY{part} {version}"
+            found[f"cc-by{part}-{version}"] = [f"Licensed under [a] [the] [Creative Commons] [{name}] {short}"] + [
+                f"Licensed under [a] [the] [terms of the] Creative Commons {x} [License] [Licence] [Version] {version}" for x in names]
+    return found
+
+
+#: Notices as their licences word them, by label; any of several wordings will do.
 TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0 [(the \"License\")]",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-           "the following conditions are met",
-    "cc-by-4.0": "Licensed under [a] [the] [Creative Commons] [Attribution] CC BY 4.0",
-    "cc-by-nc-4.0": "Licensed under [a] [the] [Creative Commons] [Attribution-NonCommercial] CC BY-NC 4.0",
-    "cc-by-sa-4.0": "Licensed under [a] [the] [Creative Commons] [Attribution-ShareAlike] CC BY-SA 4.0",
-    "gpl-2.0": "Licensed under the [terms of the] GNU General Public License, version 2",
-    "gpl-3.0": "Licensed under the [terms of the] GNU General Public License, version 3",
-    "gpl-notice": "This <program:6> is free software[;] you can redistribute it and/or modify it under the terms of the GNU "
-                  "[Lesser] [Affero] General Public License as published by the Free Software Foundation",
-    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "mit-notice": "[Copyright <holder:12>] Permission is hereby granted, free of charge, to any person obtaining a copy of "
-                  "<software:3> and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "mit-release": "Released under the [terms of the] MIT License",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "unlicense": "This is free and unencumbered software released into the public domain",
+    "apache-2.0": ["Licensed under the Apache License, Version 2.0 [(the \"License\")]"],
+    "bsd-2-clause": [_BSD + _WARRANTY],
+    "bsd-3-clause": [_BSD + _ENDORSEMENT + _WARRANTY],
+    "bsd-4-clause": [_BSD + _ADVERTISING + _ENDORSEMENT + _WARRANTY],
+    **_commons(),
+    "gpl-2.0": ["Licensed under the [terms of the] GNU General Public License, version 2"],
+    "gpl-3.0": ["Licensed under the [terms of the] GNU General Public License, version 3"],
+    "gpl-notice": ["This <program:6> is free software[;] you can redistribute it and/or modify it under the terms of the GNU "
+                   "[Lesser] [Affero] General Public License as published by the Free Software Foundation"],
+    "0bsd": [_ISC + _NO_WARRANTY],
+    "isc": [_ISC + ", provided that the above copyright notice and this permission notice appear in all copies." + _NO_WARRANTY],
+    "mit-notice": ["[Copyright <holder:12>] Permission is hereby granted, free of charge, to any person obtaining a copy of "
+                   "<software:3> and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+                   "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+                   "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+                   "conditions: The above copyright notice and this permission notice [(including the next paragraph)] shall be included "
+                   "in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY "
+                   "KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+                   "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <liable:12> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+                   "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE "
+                   "USE OR OTHER DEALINGS IN THE SOFTWARE"],
+    "mit-release": ["Released under the [terms of the] MIT License"],
+    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
 #: ASCII letters and digits and all bytes of other characters make words; A-Z become a-z.
@@ -119,8 +170,8 @@ class Automaton:
 
 
 @cache
-def automata() -> dict[str, Automaton]:
-    return {label: Automaton(template) for label, template in TEMPLATES.items()}
+def automata() -> list[tuple[str, Automaton]]:
+    return [(label, Automaton(template)) for label, templates in TEMPLATES.items() for template in templates]
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
@@ -153,7 +204,7 @@ def find_licenses(rows: DataFrame, text_column: str, keep: list[str]) -> DataFra
         words = words_of(document)
         places, present = phrase_places(words), set(words)
         base = {label for _, label in places}
-        notices = {label for label, automaton in automata().items() if automaton.found_in(words, present)}
+        notices = {label for label, automaton in automata() if automaton.found_in(words, present)}
         at = [place for place, _ in places]
         return (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)),
                 ",".join(sorted(base | notices)), 1.0 if notices else 0.5 if base else 0.0)

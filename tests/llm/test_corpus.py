@@ -343,7 +343,7 @@ def test_phrases_and_templates(spark):
     # Notices with changed wording are made up for this test.
     texts = ["Released under the MIT License.", "Released under an MIT licence", "mit license MIT-License", None, "",
              "Copyright 2020 Some One. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including",
+             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including" + MIT_REST,
              "Permission is hereby granted, free of charge, to no person obtaining a copy of this software and associated documentation "
              "files (the Software), to deal in the Software without restriction", "Licensed under CC BY-NC 4.0.", "émit license",
              "This work is licensed under a Creative Commons Attribution (CC BY 4.0) license"]
@@ -361,6 +361,49 @@ def test_phrases_and_templates(spark):
 def test_empty_tables(empty):
     assert compression.score_texts(empty, "doc_id", "text", F.lit(True)).count() == 0
     assert language.known_language(empty, "text", "lang").count() == 0
+MIT_REST = """ without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+   the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission."""
+
+
+def test_whole_notices_and_licence_variants(spark):
+    # The changed conditions are made up for this test.
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to deal in the Software without restriction, including" + MIT_REST)
+    wanted = {
+        mit: "mit-notice", mit.replace("and/or sell", "but not sell"): "", mit[:200]: "",
+        BSD.format(""): "bsd-2-clause", BSD.format(ENDORSEMENT): "bsd-3-clause",
+        BSD.format("3. Redistributions must be free of charge."): "",
+        "Licensed under CC BY 3.0": "cc-by,cc-by-3.0", "Licensed under CC BY-SA 3.0": "cc-by,cc-by-sa-3.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa-4.0", "Licensed under CC BY-ND 2.0": "cc-by,cc-by-nd-2.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "Licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "cc-by-nc-nd-3.0",
+    }
+    rows = licenses.find_licenses(spark.createDataFrame([(t,) for t in wanted], "text string"), "text", ["text"]).collect()
+    assert {r.kept.text: r.labels for r in rows} == wanted
+
+
     assert quality.well_written(empty, "text").count() == 0
     assert simhash.one_of_each(empty, "doc_id", "text").count() == 0
     assert mixing.mixed(empty, "doc_id", "source", mixing.word_count(F.col("text"))).count() == 0
