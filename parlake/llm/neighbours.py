@@ -88,7 +88,7 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
     """The ``k`` nearest rows of each query, nearest first: query_id, rank, ``id_column``, score (cosine).
 
     ``is_query`` is a test on the column ``id``. Every usable vector is searched but those with the query's
-    own id; null, zero and non-finite vectors, null ids and vectors of another length than the longest take no part. Equal scores
+    own id, among vectors of its length; null, zero and non-finite vectors and null ids take no part. Equal scores
     go to the smaller id; a repeated row counts once. Queries that find fewer than ``k`` within the
     radius are searched again without one.
     """
@@ -97,22 +97,35 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
             .where(usable(F.col("vector")) & F.col("id").isNotNull()))
     schema = T.StructType([T.StructField("query_id", rows.schema["id"].dataType), T.StructField("id", rows.schema["id"].dataType),
                            T.StructField("score", T.DoubleType())])
-    r = rows.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("length"), F.count_if(is_query).alias("queries")).first()
-    if not r["queries"]:
+    rows = rows.withColumn("length", F.size("vector"))
+    found = rows.groupBy("length").agg(F.count("*").alias("n"), F.count_if(is_query).alias("queries")).where("queries > 0").collect()
+    sizes, asked_sizes = {r["length"]: r["n"] for r in found}, {r["length"]: r["queries"] for r in found}
+    if not sizes:
         return spark.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), F.col("id").alias(id_column), "score")
-    rows = rows.where(F.size("vector") == r["length"])
-    sample = rows.select("vector").sample(min(1.0, SAMPLE_ROWS / r["n"]), seed=3).toArrow()["vector"].to_pylist()
-    sample = sample or rows.select("vector").limit(1).toArrow()["vector"].to_pylist()
-    codes = spark.sparkContext.broadcast(Codes(np.array(sample), k))
 
-    def blocks(column, n):
-        return F.pmod(F.xxhash64(column), F.lit(math.ceil(n / BLOCK_ROWS)))
+    def by_length(values):
+        """The value for a row's length, null if there is none."""
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("length")]
 
-    def every(n):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(n / BLOCK_ROWS) - 1).cast("long")))
+    rows = rows.where(by_length(sizes).isNotNull())
+    sample = {}
+    taken = rows.where(F.rand(3) < by_length({length: SAMPLE_ROWS / n for length, n in sizes.items()})).select("length", "vector").toArrow()
+    for length, vector in zip(taken["length"].to_pylist(), taken["vector"].to_pylist(), strict=True):
+        sample.setdefault(length, []).append(vector)
+    codes = spark.sparkContext.broadcast({length: Codes(np.array(some), k) for length, some in sample.items()})
+
+    def count(values):
+        """Number of blocks for a row's length."""
+        return by_length({length: math.ceil(n / BLOCK_ROWS) for length, n in values.items()}).cast("long")
+
+    def blocks(column, values):
+        return F.pmod(F.xxhash64(column), count(values))
+
+    def every(values):
+        return F.explode(F.sequence(F.lit(0).cast("long"), count(values) - 1))
 
     def search(queries, asked, whole):
-        """``asked``: number of queries; ``whole``: without a radius."""
+        """``asked``: number of queries by length; ``whole``: without a radius."""
         def matrix(table):
             return np.array(table["vector"].combine_chunks().flatten()).reshape(table.num_rows, -1)
 
@@ -121,7 +134,7 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
                 return schema_table([], [], [])
             ask, have = matrix(left), matrix(right)
             ask_id, have_id = left["id"].to_numpy(), right["id"].to_numpy()
-            model = codes.value
+            model = codes.value[ask.shape[1]]
             radius = ROTATIONS * ask.shape[1] + SUBSTRING_BITS if whole else model.radius
             query, row = within_radius(model.of(ask), model.of(have), radius)
             other = ask_id[query] != have_id[row]
@@ -142,20 +155,21 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
             return pa.table({"query_id": pa.array(query, pa.int64()), "id": pa.array(row, pa.int64()),
                              "score": pa.array(score, pa.float64())})
 
-        left = queries.select("*", blocks("id", asked).alias("asked"), every(r["n"]).alias("block"))
-        right = rows.select("*", every(asked).alias("asked"), blocks("id", r["n"]).alias("block"))
-        found = left.groupBy("asked", "block").cogroup(right.groupBy("asked", "block")).applyInArrow(run, schema)
+        left = queries.select("*", blocks("id", asked).alias("asked"), every(sizes).alias("block"))
+        right = rows.where(by_length(asked).isNotNull()).select("*", every(asked).alias("asked"), blocks("id", sizes).alias("block"))
+        pair = ["length", "asked", "block"]
+        found = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(run, schema)
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     rows = rows.dropDuplicates(["id"])
     queries = rows.where(is_query)
-    search(queries, r["queries"], False).write.parquet(f"{home}/near")
+    search(queries, asked_sizes, False).write.parquet(f"{home}/near")
     near = spark.read.parquet(f"{home}/near")
     served = near.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
     queries.join(served, "id", "left_anti").write.parquet(f"{home}/again")
     again = spark.read.parquet(f"{home}/again")
-    left_over = again.count()
+    left_over = {r["length"]: r["count"] for r in again.groupBy("length").count().collect()}
     if left_over:
         search(again, left_over, True).write.parquet(f"{home}/far")
         near = near.join(again.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(

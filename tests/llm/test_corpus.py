@@ -350,6 +350,11 @@ def test_phrases_and_templates(spark):
     rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "text", ["doc_id"]).collect()
     got = {r.kept.doc_id: tuple(r)[1:] for r in rows}
     assert got[0] == (5, 1, 3, 3, "mit", "mit,mit-release", 1.0)
+    # Vectors of other lengths find each other and leave the rest alone.
+    longer = spark.createDataFrame([(3300, [1.0] * 30, 1), (3301, [1.0] * 29 + [2.0], 1), (3350, [1.0] * 40, 1)], table.schema)
+    mixed = neighbours.nearest(table.where("vec_id < 300").union(longer), "vec_id", "embedding", F.col("id") % 50 == 0).collect()
+    assert Counter(r.query_id for r in mixed) == {q: 5 for q in range(0, 300, 50)} | {3300: 1}
+    assert all((r.query_id < 300) == (r.vec_id < 300) for r in mixed)
     assert got[1][1:] == (0, None, None, "", "", 0.0)
     assert got[2] == (4, 2, 0, 2, "mit", "mit", 0.5)
     assert got[3] == got[4] == (0, 0, None, None, "", "", 0.0)
