@@ -27,6 +27,8 @@ LONGEST = 5
 UNKNOWN = "und"
 #: Words that a worker remembers beside those of the model.
 REMEMBERED = 1 << 18
+#: A text is in a language if it has this share of the known words that the language's own texts usually have.
+LEAST_KNOWN = 0.5
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -40,11 +42,22 @@ def pieces(word: str, length: int) -> list[str]:
 
 @dataclass
 class Model:
-    """Languages, the features' rows in ``scores`` and each language's log frequency of them."""
+    """Languages, the features' rows in the tables, and by language their log frequency and number of occurrences."""
 
     languages: list[str]
     rows: dict[str, int]
     scores: np.ndarray
+    counts: np.ndarray
+
+
+def training_texts(rows: DataFrame, text_column: str, language_column: str) -> tuple[DataFrame, list[str]]:
+    """``language`` and ``text`` of ``TRAINING_ROWS`` texts of each language (all, if fewer), and the languages."""
+    labelled = rows.select(quoted(language_column).alias("language"), quoted(text_column).alias("text")).dropna()
+    found = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
+    if not found:
+        return labelled, []
+    share = F.create_map(*[F.lit(x) for k, n in found.items() for x in (k, TRAINING_ROWS / n)])
+    return labelled.where(uniform(F.col("text")) < share[F.col("language")]), sorted(found)
 
 
 def fit(rows: DataFrame, text_column: str, language_column: str) -> Model:
@@ -53,12 +66,9 @@ def fit(rows: DataFrame, text_column: str, language_column: str) -> Model:
     Rows with a null language or text teach nothing. There is one entry per language in the model,
     so labels must be a set of languages, not free text.
     """
-    labelled = rows.select(quoted(language_column).alias("language"), quoted(text_column).alias("text")).dropna()
-    found = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
-    if not found:
-        return Model([], {}, np.zeros((0, 0)))
-    share = F.create_map(*[F.lit(x) for k, n in found.items() for x in (k, TRAINING_ROWS / n)])
-    sample = labelled.where(uniform(F.col("text")) < share[F.col("language")])
+    sample, languages = training_texts(rows, text_column, language_column)
+    if not languages:
+        return Model([], {}, np.zeros((0, 0)), np.zeros((0, 0)))
     schema = T.StructType([T.StructField("language", T.StringType()), T.StructField("feature", T.StringType()),
                            T.StructField("n", T.LongType())])
 
@@ -78,7 +88,6 @@ def fit(rows: DataFrame, text_column: str, language_column: str) -> Model:
                         [pa.array([language] * len(features), pa.string()), pa.array(features.keys(), pa.string()),
                          pa.array(features.values(), pa.int64())], names=schema.names)
 
-    languages = sorted(found)
     counts = sample.mapInArrow(count, schema).groupBy("feature").pivot("language", languages).sum("n").fillna(0)
     counts = counts.toDF("feature", *[f"n{i}" for i in range(len(languages))])
     each = [F.col(f"n{i}") for i in range(len(languages))]
@@ -90,7 +99,35 @@ def fit(rows: DataFrame, text_column: str, language_column: str) -> Model:
     n = np.column_stack([table[f"n{i}"].to_numpy() for i in range(len(languages))]).astype(float)
     # Half an occurrence for what a language lacks; frequencies relative to the mean of all languages.
     scores = np.log(n + 0.5) - np.log(np.array([t or 0 for t in totals], float) + 1)
-    return Model(languages, {w: i for i, w in enumerate(table["feature"].to_pylist())}, scores.reshape(-1, len(languages)))
+    return Model(languages, {w: i for i, w in enumerate(table["feature"].to_pylist())}, scores.reshape(-1, len(languages)),
+                 n.astype(np.int32))
+
+
+def known_share(model: Model, language: str, words: list[str], own: bool = False) -> float:
+    """Share of ``words`` that occur in the language's training texts; ``own``: in others than this one, which is among them."""
+    column, known = model.languages.index(language), 0
+    for word, n in Counter(words).items():
+        row = model.rows.get(word)
+        if row is not None and model.counts[row, column] > (n if own else 0):
+            known += n
+    return known / max(1, len(words))
+
+
+def usual_shares(rows: DataFrame, text_column: str, language_column: str, model: Model) -> dict[str, float]:
+    """By language, the median share of known words in its training texts, each compared with the others."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                languages = part.column(0).to_pylist()
+                shares = [known_share(shared.value, language, LETTERS.findall(text.lower()), own=True)
+                          for language, text in zip(languages, part.column(1).to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(shares, pa.float64())],
+                                                 names=["language", "share"])
+
+    found = training_texts(rows, text_column, language_column)[0].mapInArrow(run, "language string, share double")
+    return {r["language"]: r["usual"] for r in found.groupBy("language").agg(F.percentile_approx("share", 0.5).alias("usual")).collect()}
 
 
 class Scores(dict):
@@ -125,12 +162,13 @@ class Scores(dict):
             self.used = 0
 
 
-def identify(rows: DataFrame, text_column: str, model: Model, keep: list[str]) -> DataFrame:
+def identify(rows: DataFrame, text_column: str, model: Model, keep: list[str], least: dict[str, float] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's share of the posterior, 0 to 1) to each row.
 
     The columns in ``keep`` come back in the struct ``kept``. A null text, a text without a letter
-    and any text when the model knows no language get ``und`` and 0. Equal sums go to the first
-    language in alphabetical order. Nothing but the text is read.
+    and any text when the model knows no language get ``und`` and 0; with ``least``, so do texts with a smaller
+    share of known words than it has for their language. Equal sums go to the first language in
+    alphabetical order. Nothing but the text is read.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     results = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -151,6 +189,10 @@ def identify(rows: DataFrame, text_column: str, model: Model, keep: list[str]) -
                 at = np.fromiter(map(scores.__getitem__, words), np.int64, len(words))
                 total = scores.table[at].sum(axis=0)
                 best = int(total.argmax())
+                if least and known_share(model, model.languages[best], words) < least.get(model.languages[best], 0):
+                    languages.append(UNKNOWN)
+                    certain.append(0.0)
+                    continue
                 languages.append(model.languages[best])
                 certain.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))
             return [pa.array(languages, pa.string()), pa.array(certain, pa.float64())]
@@ -161,6 +203,12 @@ def identify(rows: DataFrame, text_column: str, model: Model, keep: list[str]) -
 
 
 def known_language(rows: DataFrame, text_column: str, language_column: str, certainty: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in a language that the labelled rows teach, with at least this certainty."""
-    found = identify(rows, text_column, fit(rows, text_column, language_column), rows.columns)
+    """The rows, unchanged, whose text is in a language that the labelled rows teach, with at least this certainty.
+
+    Certainty only compares the languages with each other. So that texts in none of them are dropped too, a
+    text must also have ``LEAST_KNOWN`` of the share of known words that is usual in its language.
+    """
+    model = fit(rows, text_column, language_column)
+    least = {k: LEAST_KNOWN * x for k, x in usual_shares(rows, text_column, language_column, model).items()}
+    found = identify(rows, text_column, model, rows.columns, least)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= certainty)).select("kept.*")

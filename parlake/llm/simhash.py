@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parlake.llm.text import annotate, quoted
+from parlake.llm.text import annotate, quoted, whole_row
 from parlake.operators.graph import connected_components
 from parlake.session import work_dir
 
@@ -95,15 +95,13 @@ def far_links(prints: DataFrame) -> DataFrame:
     return pairs.select(F.col("label").alias("src"), F.col("other_label").alias("dst")).distinct()
 
 
-def near_copies(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each row's id, ``bits`` and ``component_id``: the least id that links of three bits or less lead to.
+def _grouped(rows: DataFrame, text_column: str, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id`` (its ``key``, made from the struct ``kept``) and ``bits``; and the groups of all fingerprints.
 
-    Texts without words, null ones included, have fingerprint 0 and are linked like others. Rows that
-    share an id count as they are; null ids get their group's least id, which is null if it has no other.
+    The groups are rows of ``bits``, the least ``id`` with these bits, and the group's ``label``.
     """
     spark, home = rows.sparkSession, work_dir(rows.sparkSession, "near-copies")
-    fingerprints(rows, text_column, [id_column]).select(
-        F.col("kept").getField(id_column).alias("id"), "bits").write.parquet(f"{home}/bits")
+    fingerprints(rows, text_column, [c for c in rows.columns if c != text_column]).select(key.alias("id"), "bits").write.parquet(f"{home}/bits")
     found = spark.read.parquet(f"{home}/bits")
     found.groupBy("bits").agg(F.min("id").alias("id")).write.parquet(f"{home}/prints")
     prints = spark.read.parquet(f"{home}/prints")
@@ -112,17 +110,32 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
      .select("bits", "id", F.coalesce("label", "bits").alias("label")).write.parquet(f"{home}/groups"))
     groups = spark.read.parquet(f"{home}/groups")
     wider = connected_components(far_links(groups.select("bits", "label"))).toDF("label", "wider")
-    joined = groups.join(wider, "label", "left").select("bits", "id", F.coalesce("wider", "label").alias("label"))
+    return found, groups.join(wider, "label", "left").select("bits", "id", F.coalesce("wider", "label").alias("label"))
+
+
+def near_copies(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each row's id, ``bits`` and ``component_id``: the least id that links of three bits or less lead to.
+
+    Texts without words, null ones included, have fingerprint 0 and are linked like others. Rows that
+    share an id count as they are; null ids get their group's least id, which is null if it has no other.
+    """
+    found, joined = _grouped(rows.select(quoted(id_column).alias("id"), quoted(text_column).alias("text")), "text", F.col("kept.id"))
     least = joined.groupBy("label").agg(F.min("id").alias("component_id"))
     of = joined.select("bits", "label").join(least, "label").select("bits", "component_id")
     return found.join(of, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
 
 
 def one_of_each(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The rows, unchanged, without near copies: of each group, the text with the least id stays.
+    """The rows, unchanged, without near copies: of each group, one row with the least id stays.
 
-    Rows that share an id are one document and stay or go together. Rows with a null id all stay.
+    Rows are judged by their texts, also when they share an id or have none; a null id comes after all others.
     """
-    found = near_copies(rows, id_column, text_column)
-    gone = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_gone")).distinct()
-    return rows.join(gone, quoted(id_column) == F.col("_gone"), "left_anti")
+    spark, home = rows.sparkSession, work_dir(rows.sparkSession, "one-of-each")
+    # Written, so that a row has the same number whenever it is read.
+    rows.select(whole_row(rows).alias("whole"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{home}/rows")
+    numbered = spark.read.parquet(f"{home}/rows")
+    whole, kept = F.col("whole"), F.col("kept")
+    key = F.struct(kept["id"].isNull().alias("none"), kept["id"].alias("id"), kept["row"].alias("row"))
+    _, groups = _grouped(numbered.select(whole[id_column].alias("id"), "row", whole[text_column].alias("text")), "text", key)
+    stay = groups.groupBy("label").agg(F.min("id").alias("first")).select("first.row")
+    return numbered.join(stay, "row", "left_semi").select("whole.*")

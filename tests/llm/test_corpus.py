@@ -136,6 +136,16 @@ def test_languages_of_held_out_texts(docs):
     assert kept.columns == docs.columns and kept.where("doc_id < 64").count() == 64 and kept.where("doc_id = 67").count() == 0
 
 
+def test_texts_in_no_learnt_language_are_dropped(spark, docs):
+    # Words of a third language that no label teaches, and random letters; both are made up for this test.
+    rng = random.Random(8)
+    other = [" ".join(rng.choices(["tuuli", "myrsky", "jää", "meri", "hiekka", "the"], k=40)) for _ in range(5)]
+    other += [" ".join("".join(rng.choices("adeilnorst", k=6)) for _ in range(40)) for _ in range(5)]
+    added = spark.createDataFrame([(100 + i, t, None, None, 7, "k", "i") for i, t in enumerate(other)], SCHEMA)
+    kept = language.known_language(docs.where("doc_id < 64").union(added), "text", "lang")
+    assert {r.doc_id for r in kept.collect()} == set(range(64))
+
+
 def test_unknown_words_fall_back_to_pieces(docs):
     scores = language.Scores(language.fit(docs, "text", "lang"))
     north, south = (scores.table[scores[w]] for w in ("storms", "arenas"))
@@ -221,6 +231,13 @@ def test_fingerprints_and_one_of_each(docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {r.component_id for r in rows.values()}
 
 
+def test_one_of_each_text_stays_whatever_its_id(spark):
+    one, two, three = ("north wind and storm over the ice " * 5, "el sol y el mar en la arena " * 5, "a quite different third text " * 5)
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, one)]
+    left = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, one), (2, two), (None, three)], key=str)
+
+
 # ------------------------------------------------------------------ tokens and packing
 @needs_tokenizer
 def test_token_counts_are_the_tokenizers(docs):
@@ -333,39 +350,17 @@ def test_neighbours_against_brute_force(spark):
         assert len(near) == 5 and all(s == pytest.approx(likeness[k], abs=1e-12) for k, s in near)
         found += len({k for k, _ in near} & set(np.argsort(-likeness)[:5].tolist()))
     assert found >= 0.9 * 5 * len(got)
-    few = neighbours.nearest(table.where("vec_id in (0, 3, 4)"), "vec_id", "embedding", F.col("id") % 50 == 0)
-    assert few.count() == 2
-    assert neighbours.nearest(table.limit(0), "vec_id", "embedding", F.col("id") % 50 == 0).count() == 0
-
-
-# ------------------------------------------------------------------ licences
-def test_phrases_and_templates(spark):
-    # Notices with changed wording are made up for this test.
-    texts = ["Released under the MIT License.", "Released under an MIT licence", "mit license MIT-License", None, "",
-             "Copyright 2020 Some One. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including" + MIT_REST,
-             "Permission is hereby granted, free of charge, to no person obtaining a copy of this software and associated documentation "
-             "files (the Software), to deal in the Software without restriction", "Licensed under CC BY-NC 4.0.", "émit license",
-             "This work is licensed under a Creative Commons Attribution (CC BY 4.0) license"]
-    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "text", ["doc_id"]).collect()
-    got = {r.kept.doc_id: tuple(r)[1:] for r in rows}
-    assert got[0] == (5, 1, 3, 3, "mit", "mit,mit-release", 1.0)
     # Vectors of other lengths find each other and leave the rest alone.
     longer = spark.createDataFrame([(3300, [1.0] * 30, 1), (3301, [1.0] * 29 + [2.0], 1), (3350, [1.0] * 40, 1)], table.schema)
     mixed = neighbours.nearest(table.where("vec_id < 300").union(longer), "vec_id", "embedding", F.col("id") % 50 == 0).collect()
     assert Counter(r.query_id for r in mixed) == {q: 5 for q in range(0, 300, 50)} | {3300: 1}
     assert all((r.query_id < 300) == (r.vec_id < 300) for r in mixed)
-    assert got[1][1:] == (0, None, None, "", "", 0.0)
-    assert got[2] == (4, 2, 0, 2, "mit", "mit", 0.5)
-    assert got[3] == got[4] == (0, 0, None, None, "", "", 0.0)
-    assert got[5][5] == "mit-notice" and got[6][5] == ""
-    assert got[7][5] == "cc-by,cc-by-nc-4.0" and got[8][1] == 0 and got[9][5] == "cc-by,cc-by-4.0"
+    few = neighbours.nearest(table.where("vec_id in (0, 3, 4)"), "vec_id", "embedding", F.col("id") % 50 == 0)
+    assert few.count() == 2
+    assert neighbours.nearest(table.limit(0), "vec_id", "embedding", F.col("id") % 50 == 0).count() == 0
 
 
-# ------------------------------------------------------------------ empty tables
-def test_empty_tables(empty):
-    assert compression.score_texts(empty, "doc_id", "text", F.lit(True)).count() == 0
-    assert language.known_language(empty, "text", "lang").count() == 0
+# ------------------------------------------------------------------ licences
 MIT_REST = """ without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
 Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -409,6 +404,28 @@ def test_whole_notices_and_licence_variants(spark):
     assert {r.kept.text: r.labels for r in rows} == wanted
 
 
+def test_phrases_and_templates(spark):
+    # Notices with changed wording are made up for this test.
+    texts = ["Released under the MIT License.", "Released under an MIT licence", "mit license MIT-License", None, "",
+             "Copyright 2020 Some One. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including" + MIT_REST,
+             "Permission is hereby granted, free of charge, to no person obtaining a copy of this software and associated documentation "
+             "files (the Software), to deal in the Software without restriction", "Licensed under CC BY-NC 4.0.", "émit license",
+             "This work is licensed under a Creative Commons Attribution (CC BY 4.0) license"]
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "text", ["doc_id"]).collect()
+    got = {r.kept.doc_id: tuple(r)[1:] for r in rows}
+    assert got[0] == (5, 1, 3, 3, "mit", "mit,mit-release", 1.0)
+    assert got[1][1:] == (0, None, None, "", "", 0.0)
+    assert got[2] == (4, 2, 0, 2, "mit", "mit", 0.5)
+    assert got[3] == got[4] == (0, 0, None, None, "", "", 0.0)
+    assert got[5][5] == "mit-notice" and got[6][5] == ""
+    assert got[7][5] == "cc-by,cc-by-nc-4.0" and got[8][1] == 0 and got[9][5] == "cc-by,cc-by-4.0"
+
+
+# ------------------------------------------------------------------ empty tables
+def test_empty_tables(empty):
+    assert compression.score_texts(empty, "doc_id", "text", F.lit(True)).count() == 0
+    assert language.known_language(empty, "text", "lang").count() == 0
     assert quality.well_written(empty, "text").count() == 0
     assert simhash.one_of_each(empty, "doc_id", "text").count() == 0
     assert mixing.mixed(empty, "doc_id", "source", mixing.word_count(F.col("text"))).count() == 0
