@@ -28,7 +28,7 @@ UNKNOWN = "und"
 #: Words that a worker remembers beside those of the model.
 REMEMBERED = 1 << 18
 #: A text is in a language if it has this share of the known words that the language's own texts usually have.
-LEAST_KNOWN = 0.5
+LEAST_KNOWN = 0.6
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
