@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlake.llm import compression, hosts, language, licenses, mixing, neighbours, packing, quality, simhash, tokens
+from parlake.llm import compression, hosts, language, licenses, merkle, mixing, neighbours, packing, quality, simhash, tokens
 from parlake.llm.text import id_remainder, read_table
 
 
@@ -85,3 +85,13 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that all documents name or carry notices of."""
     found = licenses.find_licenses(read_table(spark, folder, "documents"), "text", ["doc_id"])
     return found.select("kept.doc_id", *found.columns[1:])
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Check all documents against their manifest, after every second one may have lost its line breaks."""
+    documents = read_table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    text = F.col("text")
+    damaged = F.when(id_remainder("doc_id", 2) == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    found = merkle.check_rows(documents, "doc_id", "source", merkle.row_digest([*fields, text]), merkle.row_digest([*fields, damaged]))
+    return found.withColumnRenamed("id", "doc_id")
