@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlake.llm import compression, hosts, language, licenses, merkle, mixing, neighbours, packing, quality, simhash, tokens
+from parlake.llm import chosen_paths, compression, hosts, language, licenses, merkle, mixing, neighbours, packing, quality, simhash, tokens
 from parlake.llm.text import id_remainder, read_table
 
 
@@ -95,3 +95,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     damaged = F.when(id_remainder("doc_id", 2) == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
     found = merkle.check_rows(documents, "doc_id", "source", merkle.row_digest([*fields, text]), merkle.row_digest([*fields, damaged]))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def shingle_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share most of their word shingles; the first of each group stays."""
+    found = chosen_paths.near_copies(read_table(spark, folder, "documents"), "doc_id", "text")
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
