@@ -6,7 +6,7 @@ functions, at times two, and sends every set on to the child of its token there,
 stay together about as likely as they are similar. Nodes of one set are dropped, small ones are
 compared exhaustively, large ones branch again. Several trees make up for pairs that one of them parts.
 
-A large family of near copies does not fall apart that way. When nearly all sets of a large node prove
+A large family of very close copies does not fall apart that way. When nearly all sets of a large node prove
 similar to one of them, the node is cut into parts, each with all of the others: pairs of the former
 are linked already, all other pairs still meet.
 
@@ -39,7 +39,9 @@ LIKELY = int(SKETCH * PERCENT / 100 - 3.5 * (SKETCH * PERCENT / 100 * (1 - PERCE
 #: Trees after which a pair at the limit that needs six levels is missed once in a thousand times.
 TREES = 10
 #: Sets that a node may hold to be compared exhaustively.
-SMALL = 256
+SMALL = 1024
+#: Rows of one or two numbers that may be sent to all workers (16 MB).
+BROADCAST_ROWS = 1 << 20
 
 ODD = np.random.default_rng(7).integers(0, 1 << 63, SKETCH + 64, np.uint64) * np.uint64(2) + np.uint64(1)
 LINKS = "a long, b long"
@@ -81,13 +83,17 @@ def describe(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return annotate(source, "text", ["id", "text_hash"], results, start).select("kept.*", "n_shingles", "digest", "sketch")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets share enough shingles; ``texts``: text, text_hash."""
-    spark = pairs.sparkSession
-    pairs.distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema(LINKS).parquet(f"{folder}/pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("set", "text_hash", "digest")
-    one_each = texts.join(asked.select("text_hash").distinct(), "text_hash", "left_semi").groupBy("text_hash").agg(F.any_value("text").alias("text"))
+def bounded(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows``, sent to all workers if there are at most ``most`` of them."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+
+
+def full_sets(wanted: DataFrame, sets: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The ``shingles`` of each ``set`` on a pair (a, b) of ``wanted``; ``texts``: text, text_hash."""
+    (wanted.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set")
+     .select("set", "text_hash").write.parquet(f"{folder}/asked"))
+    asked = wanted.sparkSession.read.parquet(f"{folder}/asked")
+    one_each = texts.join(bounded(asked.select("text_hash")), "text_hash", "left_semi").groupBy("text_hash").agg(F.any_value("text").alias("text"))
 
     def start():
         return lambda found: [pa.array([shingles(x).view(np.int64) for x in found], pa.list_(pa.int64()))]
@@ -95,11 +101,15 @@ def confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, folder: str) ->
     hashes = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
     (annotate(one_each, "text", ["text_hash"], hashes, start).select("kept.text_hash", "shingles")
      .join(asked, "text_hash").select("set", "shingles").write.parquet(f"{folder}/sets"))
-    full = spark.read.parquet(f"{folder}/sets")
+    return wanted.sparkSession.read.parquet(f"{folder}/sets")
+
+
+def confirm(pairs: DataFrame, full: DataFrame, folder: str) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``full`` sets share enough shingles."""
     both = (pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")
             .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes")))
-    both.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b").write.parquet(f"{folder}/links")
-    return spark.read.schema(LINKS).parquet(f"{folder}/links")
+    both.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b").write.parquet(folder)
+    return pairs.sparkSession.read.schema(LINKS).parquet(folder)
 
 
 # ------------------------------------------------------------------ trees
@@ -122,50 +132,58 @@ def sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, SKETCH)
 
 
-def like_first(rows: DataFrame) -> DataFrame:
-    """``rows`` (node, set, sketch) of large nodes with the ``first`` set of their node and whether they look ``alike``."""
+def near_first(rows: DataFrame) -> DataFrame:
+    """Of ``rows`` (node, set, sketch): node, set, the ``first`` one of the node, and whether the two look ``near`` enough.
+
+    Which set is first depends on the node, so that a family spread over many nodes tries many of its sets.
+    """
     def run(batches):
         for batch in batches:
-            alike = same_tokens(sketches(batch["sketch"]), sketches(batch["of_first"])) >= LIKELY
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["set"], batch["first"], pa.array(alike)], names=["node", "set", "first", "alike"])
+            near = same_tokens(sketches(batch["sketch"]), sketches(batch["of_first"])) * 100 >= PERCENT * SKETCH
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["set"], batch["first"], pa.array(near)], names=["node", "set", "first", "near"])
+
+    order = F.xxhash64("set", "node")
+    first = rows.groupBy("node").agg(F.min_by("set", order).alias("first"), F.min_by("sketch", order).alias("of_first"))
+    return rows.join(first, "node").mapInArrow(run, "node long, set long, first long, near boolean")
+
 
-    first = rows.groupBy("node").agg(F.min("set").alias("first"), F.min_by("sketch", "set").alias("of_first"))
-    return rows.join(first, "node").mapInArrow(run, "node long, set long, first long, alike boolean")
+def cut(known: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
+    """Parts (node, set) of the nodes where at most ``small`` sets are not ``near`` the first, and those nodes."""
+    of_node = known.groupBy("node").agg(F.count_if("near").alias("n_near"), F.count_if(~F.col("near")).alias("others"))
+    dense = of_node.where(F.col("others") <= small).select("node", F.ceil(F.col("n_near") / small).alias("parts"))
+    part = F.when(F.col("near"), F.array(F.pmod(F.xxhash64("set"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    parts = known.join(dense, "node").select("node", "set", F.explode(part).alias("part"))
+    return parts.select(F.xxhash64("node", "part").alias("node"), "set"), dense.select("node")
 
 
 def grow(sets: DataFrame, texts: DataFrame, home: str, small: int = SMALL, trees: int = TREES) -> tuple[DataFrame, DataFrame]:
-    """Nodes that hold at most about two times ``small`` sets (node, set), and links (a, b) found on the way."""
+    """Nodes (node, set) of at most about two times ``small`` sets, and links (a, b) found on the way."""
     spark = sets.sparkSession
     rows = sets.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("node"), "set", "sketch")
     done, links, level = [], [spark.createDataFrame([], LINKS)], 0
     while True:
         at = f"{home}/level-{level}"
-        branch(rows).write.parquet(f"{at}/all")
-        children = spark.read.parquet(f"{at}/all")
-        sizes = children.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        children.join(sizes, "node").write.parquet(f"{at}/shared")
-        shared = spark.read.parquet(f"{at}/shared")
-        done.append(shared.where(F.col("n") <= small).select("node", "set"))
-        large = shared.where(F.col("n") > small).select("node", "set")
+        branch(rows).write.parquet(f"{at}/children")
+        children = spark.read.parquet(f"{at}/children")
+        children.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{at}/sizes")
+        sizes = spark.read.parquet(f"{at}/sizes").select("node", "n")
+        large = bounded(sizes.where(F.col("n") > small).select("node"))
+        done.append(children.join(large, "node", "left_anti").join(sizes, "node").select("node", "set"))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, done), reduce(DataFrame.unionByName, links)
-        rows = large.join(sets.select("set", "sketch"), "set")
-
-        like_first(rows).write.parquet(f"{at}/alike")
-        alike = spark.read.parquet(f"{at}/alike")
-        dense = alike.groupBy("node").agg(F.count_if(~F.col("alike")).alias("others")).where(F.col("others") <= small).select("node")
-        pairs = alike.join(dense, "node", "left_semi").where("alike AND set != first").select(F.col("first").alias("a"), F.col("set").alias("b"))
-        if not pairs.isEmpty():
-            links.append(confirm(pairs, sets, texts, f"{at}/confirmed"))
-            near = links[-1].select(F.col("a").alias("first"), F.col("b").alias("set"), F.lit(True).alias("near"))
-            known = alike.join(near, ["first", "set"], "left").withColumn("near", F.coalesce("near", F.lit(False)))
-            parts = known.groupBy("node").agg(F.count_if("near").alias("n_near"), F.count_if(~F.col("near")).alias("others")).where(
-                F.col("others") <= small).select("node", F.ceil(F.col("n_near") / small).alias("parts"))
-            part = F.when(F.col("near"), F.array(F.pmod(F.xxhash64("set"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-            (known.join(parts, "node").select("node", "set", F.explode(part).alias("part"))
-             .select(F.xxhash64("node", "part").alias("node"), "set").write.parquet(f"{at}/cut"))
-            done.append(spark.read.parquet(f"{at}/cut"))
-            rows = rows.join(parts, "node", "left_anti")
+        children.join(large, "node").join(sets.select("set", "sketch"), "set").write.parquet(f"{at}/large")
+        rows = spark.read.parquet(f"{at}/large")
+
+        looks = near_first(rows)
+        dense = cut(looks, small)[1]
+        if not dense.isEmpty():
+            pairs = looks.join(dense, "node", "left_semi").where("near AND set != first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+            links.append(confirm(pairs, full_sets(pairs, sets, texts, f"{at}/full"), f"{at}/links"))
+            near = links[-1].select(F.col("a").alias("first"), F.col("b").alias("set"), F.lit(True).alias("linked"))
+            known = looks.join(near, ["first", "set"], "left").withColumn("near", F.coalesce("linked", F.lit(False)))
+            parts, dense = cut(known, small)
+            done.append(parts)
+            rows = rows.join(dense, "node", "left_anti")
         level += 1
 
 
@@ -257,11 +275,15 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str, small: int =
     nodes, links = grow(sets, texts, home, small, trees)
     nodes.join(sets.select("set", "sketch"), "set").write.parquet(f"{home}/nodes")
     nodes = spark.read.parquet(f"{home}/nodes")
-    links = links.unionByName(confirm(compare(nodes.withColumn("group", F.col("set")), False), sets, texts, f"{home}/first"))
-    groups = connected_components(links, "a", "b").toDF("set", "label")
+    compare(nodes.withColumn("group", F.col("set")), False).distinct().write.parquet(f"{home}/first")
+    first = spark.read.parquet(f"{home}/first")
+    # They reach every set that is on a likely pair at all.
+    full = full_sets(first, sets, texts, f"{home}/full")
+    groups = connected_components(links.unionByName(confirm(first, full, f"{home}/first-links")), "a", "b").toDF("set", "label")
     labelled = nodes.join(groups, "set", "left").withColumn("group", F.coalesce("label", "set"))
-    links = links.unionByName(confirm(compare(labelled, True), sets, texts, f"{home}/second"))
-    groups = connected_components(links, "a", "b").toDF("set", "label")
+    more = confirm(compare(labelled, True).distinct(), full, f"{home}/more-links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionByName(more), "a", "b").toDF("set", "label")
 
     of_set = sets.select("digest", "set", "least").join(groups, "set", "left").withColumn("label", F.coalesce("label", "set"))
     least = of_set.groupBy("label").agg(F.min("least").alias("component_id"))
