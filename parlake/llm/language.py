@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parlake.llm.text import annotate, least_class, quoted, size_class, slices, uniform
+from parlake.llm.text import annotate, decoded, least_class, quoted, size_class, slices, uniform
 
 #: Labelled texts of each language that the model is fitted on.
 TRAINING_ROWS = 2000
@@ -180,7 +180,7 @@ def identify(rows: DataFrame, text_column: str, model: Model, keep: list[str], l
         def compute(texts):
             languages, certain = [], []
             for text in texts:
-                words = LETTERS.findall(text.decode().lower())
+                words = LETTERS.findall(decoded(text).lower())
                 if not model.languages or not any(c.isalpha() for w in words for c in w):
                     languages.append(UNKNOWN)
                     certain.append(0.0)

@@ -127,7 +127,7 @@ def places(configurations: list[Configuration]) -> tuple[np.ndarray, ...]:
 
 def cut(rows: DataFrame, id_column: str, text_column: str, tokenizer_path: str, capacity: int) -> DataFrame:
     """Pieces of all texts: id, piece, start, length, ids_crc32, and the writing task's rank of it by length."""
-    source = rows.select(quoted(id_column).alias("id"), F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
+    source = rows.select(quoted(id_column).alias("id"), F.coalesce(F.make_valid_utf8(quoted(text_column).cast("string")), F.lit("")).alias("text"))
     long = lambda name: T.StructField(name, T.LongType())
     schema = T.StructType([source.schema["id"], T.StructField("piece", T.IntegerType()), long("start"), long("length"),
                            long("ids_crc32"), long("task"), long("place")])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlake.llm import chosen_paths, compression, hosts, language, licenses, merkle, mixing, neighbours, packing, quality, simhash, tokens
+from parlake.llm import alignment, chosen_paths, compression, hosts, language, licenses, merkle, mixing, neighbours, packing, quality, simhash, tokens
 from parlake.llm.text import id_remainder, read_table
 
 
@@ -55,8 +55,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return taken.select("kept.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +101,10 @@ def shingle_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share most of their word shingles; the first of each group stays."""
     found = chosen_paths.near_copies(read_table(spark, folder, "documents"), "doc_id", "text")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of all documents."""
+    documents = read_table(spark, folder, "documents")
+    found = alignment.align_tokens(documents, "doc_id", "text", tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -36,6 +36,11 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*[quoted(c) for c in rows.columns])
 
 
+def decoded(text: bytes) -> str:
+    """UTF-8 text; each byte sequence that is not valid UTF-8 counts as U+FFFD."""
+    return text.decode(errors="replace")
+
+
 def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS):
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)

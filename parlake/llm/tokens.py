@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from parlake.llm.text import annotate, quoted, slices
+from parlake.llm.text import annotate, decoded, quoted, slices
 
 SAMPLE_ROWS = 2000
 FREQUENT_CHUNKS = 1 << 16
@@ -94,7 +94,7 @@ def packed_ids(ids: list[int]) -> bytes:
 def frequent_chunks(rows: DataFrame, text_column: str) -> list[str]:
     """The most frequent chunks of about ``SAMPLE_ROWS`` texts, counted in one task."""
     share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    sample = rows.select(quoted(text_column).cast("string").alias("text")).dropna().sample(share, seed=11).repartition(1)
+    sample = rows.select(F.make_valid_utf8(quoted(text_column).cast("string")).alias("text")).dropna().sample(share, seed=11).repartition(1)
 
     def count(batches):
         found: Counter = Counter()
@@ -124,6 +124,6 @@ def count_tokens(rows: DataFrame, text_column: str, tokenizer_path: str, keep: l
     def start():
         chunks = Chunks(tokenizer_path, len, shared.value)
         return lambda texts: [pa.array(map(len, texts), pa.int64()),
-                              pa.array([sum(chunks.of(x.decode())) for x in texts], pa.int64())]
+                              pa.array([sum(chunks.of(decoded(x))) for x in texts], pa.int64())]
 
     return annotate(rows, text_column, keep, results, start)
