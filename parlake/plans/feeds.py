@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,3 +98,16 @@ def lookup_download_log(spark: SparkSession, tables_dir: str, url: str | None =
         target = log.agg(F.min("file_url")).scalar()
         return log.where(F.col("file_url") == target).select("file_url", "file_md5", "date_T_download")
     return log.where(F.col("file_url") == F.lit(url)).select("file_url", "file_md5", "date_T_download")
+
+
+def overdue_alarms(checks: DataFrame, clock: dt.datetime, max_silence: dt.timedelta) -> DataFrame:
+    """``checks`` (file_url, checked_at, alarmed) with the next check of the feed, and whether they are ``overdue`` at ``clock``.
+
+    A check is overdue when the feed has no other one for ``max_silence`` after it and that time is over.
+    """
+    following = F.lead("checked_at").over(Window.partitionBy("file_url").orderBy("checked_at"))
+    overdue_at = F.col("checked_at") + F.lit(max_silence)
+    return (checks.groupBy("file_url", "checked_at").agg(F.bool_or("alarmed").alias("alarmed"))
+            .withColumn("next_check", following).withColumn("overdue_at", overdue_at)
+            .withColumn("overdue", (F.lit(clock) > F.col("overdue_at"))
+                        & (F.col("next_check").isNull() | (F.col("next_check") > F.col("overdue_at")))))

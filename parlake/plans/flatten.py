@@ -240,8 +240,13 @@ def flatten_mandate_bodies(docs: DataFrame) -> DataFrame:
 
 def flatten_group_terms(docs: DataFrame) -> DataFrame:
     """One row per political-group mandate and body it names, with its first and last day as written."""
-    m = mandate_elements(docs, MANDATE_BODY_SCHEMA).where(F.col("m.typeOrgane") == "GP")
-    return m.select("m.acteurRef", "m.dateDebut", "m.dateFin",
+    return flatten_terms(docs, F.col("m.typeOrgane") == "GP")
+
+
+def flatten_terms(docs: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """One row per mandate (those ``wanted``, or all) and body it names, with its first and last day as written."""
+    m = mandate_elements(docs, MANDATE_BODY_SCHEMA)
+    return (m if wanted is None else m.where(wanted)).select("m.acteurRef", "m.dateDebut", "m.dateFin",
                     F.explode(variant_values(F.col("m.organes.organeRef"))).alias("organeRef"))
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parlake.functions.json import parse_valid, struct_from_paths
 from parlake.plans import models
-from parlake.plans.flatten import dated_votes, flatten_group_terms
+from parlake.plans.flatten import dated_votes, flatten_group_terms, flatten_terms
 
 DEFAULT_ON_DATE = "2025-01-15"
 
 
-def in_force(on_date: str):
-    """Mandates in force on ``on_date`` ('YYYY-MM-DD'), comparing the first 10 characters as text."""
+def in_force(on_date: str | Column):
+    """Mandates in force on ``on_date`` ('YYYY-MM-DD', or a column of such), comparing the first 10 characters as text."""
     start = F.substring("dateDebut", 1, 10)
     end = F.substring("dateFin", 1, 10)
     return (F.col("dateDebut").isNotNull() & (start <= F.lit(on_date))
@@ -102,3 +103,50 @@ def votes_outside_own_group(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(~F.coalesce(F.array_contains("own", F.col("groupe_organe")), F.lit(False)))
             .select("uid", "date_scrutin", "acteurRef", "groupe_organe", "type_vote",
                     F.array_max("own").alias("own_group")))
+
+
+MEETING_TIMES = struct_from_paths([("reunion", *path) for path in (
+    ("uid",), ("organeReuniRef",), ("timeStampDebut",), ("timeStampFin",), ("cycleDeVie", "etat"))])
+CALLED_OFF = ("Annulé", "Supprimé")
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
+
+
+def instant(text: Column) -> Column:
+    """The time that a text with a date, a time and an offset from UTC tells, else NULL."""
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
+
+
+def held_meetings(docs: DataFrame) -> DataFrame:
+    """One row per meeting that was not called off: uid, organeReuniRef, day as written, starts_at, ends_at.
+
+    A meeting covers the time up to but not including ``ends_at``; one without a valid end covers the moment it starts.
+    """
+    one = (parse_valid(docs, MEETING_TIMES, keep=["member"]).where("doc.reunion.uid IS NOT NULL")
+           .groupBy("doc.reunion.uid").agg(F.max_by("doc.reunion", "member").alias("m")))
+    starts, ends = instant(F.col("m.timeStampDebut")), instant(F.col("m.timeStampFin"))
+    moment = F.expr("INTERVAL 1 MICROSECOND")
+    state = F.coalesce("m.cycleDeVie.etat", F.lit(""))
+    return (one.where(~state.isin(*CALLED_OFF) & starts.isNotNull())
+            .select("uid", "m.organeReuniRef", F.substring("m.timeStampDebut", 1, 10).alias("day"), starts.alias("starts_at"),
+                    F.when(ends > starts, ends).otherwise(starts + moment).alias("ends_at")))
+
+
+def meeting_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every meeting, how many deputies were convened to it, and how many of them to another one at the same time.
+
+    Each deputy's meetings are swept once in the order of their start: one clashes if an earlier one ends
+    after it starts, or if the next one starts before it ends. No pairs of meetings are made.
+    """
+    meetings = held_meetings(models.documents(spark, tables_dir, "reunions"))
+    terms = flatten_terms(models.documents(spark, tables_dir, "acteurs")).where("acteurRef IS NOT NULL AND organeRef IS NOT NULL")
+    convened = (meetings.join(terms, F.col("organeReuniRef") == F.col("organeRef")).where(in_force(F.col("day")))
+                .select("acteurRef", "uid", "starts_at", "ends_at").distinct())
+    order = Window.partitionBy("acteurRef").orderBy("starts_at", "uid")
+    earlier_end = F.max("ends_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    clash = (earlier_end > F.col("starts_at")) | (F.lead("starts_at").over(order) < F.col("ends_at"))
+    counts = (convened.select("uid", F.coalesce(clash, F.lit(False)).alias("clash"))
+              .groupBy("uid").agg(F.count("*").alias("convened"), F.count_if("clash").alias("double_booked")))
+    none = F.lit(0).cast("bigint")
+    return (meetings.join(counts, "uid", "left")
+            .select("uid", "organeReuniRef", "starts_at", F.coalesce("convened", none).alias("convened"),
+                    F.coalesce("double_booked", none).alias("double_booked")))
