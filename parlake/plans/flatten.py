@@ -151,7 +151,7 @@ AMENDMENT_FIELDS = [
     ("dateSort", ("amendement", "cycleDeVie", "dateSort")),
     ("sort", ("amendement", "cycleDeVie", "sort")),
 ]
-COSIGNER_NODE = ("amendement", "signataires", "cosignataires", "acteurRef")
+COSIGNERS_NODE = ("amendement", "signataires", "cosignataires")
 EXPOSE_NODE = ("amendement", "corps", "contenuAuteur", "exposeSommaire")
 RECUSAL_FIELDS = [
     ("uid", ("deport", "uid")),
@@ -186,7 +186,7 @@ BALLOT_SCHEMA = struct_from_paths(_paths(BALLOT_FIELDS) + [GROUP_LIST])
 GROUP_SCHEMA = struct_from_paths(
     _paths(GROUP_SUMMARY_FIELDS) + [("vote", "decompteNominatif", bucket, "votant") for _, bucket in VOTE_BUCKETS])
 VOTER_SCHEMA = struct_from_paths(_paths(VOTER_FIELDS))
-AMENDMENT_SCHEMA = struct_from_paths(_paths(AMENDMENT_FIELDS) + [COSIGNER_NODE], {COSIGNER_NODE: T.VariantType()})
+AMENDMENT_SCHEMA = struct_from_paths(_paths(AMENDMENT_FIELDS) + [COSIGNERS_NODE])
 AMENDMENT_TEXT_SCHEMA = struct_from_paths([("amendement", "uid"), EXPOSE_NODE])
 RECUSAL_SCHEMA = struct_from_paths(_paths(RECUSAL_FIELDS))
 
@@ -358,11 +358,26 @@ def flatten_amendments(docs: DataFrame, load_time=None) -> DataFrame:
     return amendment_rows(parse_amendments(docs), load_time)
 
 
+def cosigner_values(doc: Column) -> Column:
+    """The co-signers of a parsed amendment as an array of text; empty if there are none.
+
+    VARIANT tells a list from a string that looks like one, but can't hold an object that repeats a key; where
+    that happens, the node is read as text.
+    """
+    def read_as(kind: str) -> Column:
+        return F.from_json(at_path(doc, COSIGNERS_NODE), f"acteurRef {kind}", STRICT_JSON).getField("acteurRef")
+
+    text = read_as("string")
+    return (F.when(read_as("variant").isNotNull(), variant_values(read_as("variant")))
+            .when(text.isNotNull(), F.coalesce(read_as("array<string>"), F.array(text)))
+            .otherwise(F.array().cast("array<string>")))
+
+
 def cosigner_rows(parsed: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per amendment and co-signer: a list gives its elements (repeats and nulls kept),
     a lone value one row (an object as JSON text), JSON null or a missing node none."""
     return parsed.select(*keep, at_path(F.col("doc"), ("amendement", "uid")).alias("uid"),
-                         F.explode(variant_values(at_path(F.col("doc"), COSIGNER_NODE))).alias("acteurRef"),
+                         F.explode(cosigner_values(F.col("doc"))).alias("acteurRef"),
                          stamp(load_time))
 
 
@@ -377,7 +392,7 @@ def flatten_signatures(docs: DataFrame) -> DataFrame:
 
     doc, fields = F.col("doc"), dict(AMENDMENT_FIELDS)
     author = F.array(signed(at_path(doc, fields["refAuteur"]), True))
-    cosigners = F.transform(variant_values(at_path(doc, COSIGNER_NODE)), lambda acteur: signed(acteur, False))
+    cosigners = F.transform(cosigner_values(doc), lambda acteur: signed(acteur, False))
     return parse_amendments(docs, keep=[]).select(
         *project(doc, [(name, fields[name]) for name in ("uid", "sort")]),
         F.inline(F.concat(author, F.coalesce(cosigners, F.array().cast(T.ArrayType(T.StructType([

@@ -4,6 +4,7 @@ import pytest
 
 from parlake.functions.json import parse_valid, struct_from_paths, with_validity
 from parlake.operators.graph import ancestors, connected_components
+from parlake.plans.flatten import flatten_amendment_cosigners
 from parlake.sources.csv_text import parse_csv_files
 
 
@@ -32,3 +33,12 @@ def test_long_chains(spark):
     assert {r.label for r in connected_components(chain).collect()} == {"000"}
     short = chain.where("src >= '292'").toDF("child", "parent")
     assert {(r.ancestor, r.depth) for r in ancestors(short).where("uid = '292'").collect()} == {(f"{293 + i}", i + 1) for i in range(8)}
+
+
+@pytest.mark.parametrize("node, want", [
+    ('"PA1"', ["PA1"]), ('"[1]"', ["[1]"]), ('["PA1",null,"PA1"]', ["PA1", None, "PA1"]), ("[]", []), ("null", []), ('{"k":1}', ['{"k":1}']),
+    ('{"k":1,"k":2}', ['{"k":1,"k":2}']), ('["PA1",{"k":1,"k":2},null]', ["PA1", '{"k":1,"k":2}', None])])
+def test_cosigner_shapes(spark, node, want):
+    doc = '{"amendement":{"uid":"A","signataires":{"cosignataires":{"acteurRef":%s}}}}' % node
+    docs = spark.createDataFrame([("json/a/b/c.json", doc, None)], "member string, content string, landed_at timestamp")
+    assert [r.acteurRef for r in flatten_amendment_cosigners(docs).collect()] == want
