@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parlake.llm.text import annotate, decoded, least_class, quoted, size_class, slices, uniform
+from parlake.llm.text import annotate, decoded, quoted, slices, uniform
 
 #: Labelled texts of each language that the model is fitted on.
 TRAINING_ROWS = 2000
-#: Words and n-grams in the model, the most frequent ones.
-FEATURES = 1 << 18
+#: Weight of the mean of all languages in the frequencies of each.
+COMMON = 0.05
 LONGEST = 5
 UNKNOWN = "und"
 #: Words that a worker remembers beside those of the model.
@@ -90,16 +90,13 @@ def fit(rows: DataFrame, text_column: str, language_column: str) -> Model:
 
     counts = sample.mapInArrow(count, schema).groupBy("feature").pivot("language", languages).sum("n").fillna(0)
     counts = counts.toDF("feature", *[f"n{i}" for i in range(len(languages))])
-    each = [F.col(f"n{i}") for i in range(len(languages))]
-    counts = counts.withColumn("n", sum(each[1:], each[0])).cache()
-    spread = {r["size"]: r["count"] for r in counts.groupBy(size_class().alias("size")).count().collect()}
-    table = counts.where(size_class() >= least_class(spread, FEATURES)).toArrow()
-    totals = counts.agg(*[F.sum(F.when(F.length("feature") > 0, c)).alias(f"t{i}") for i, c in enumerate(each)]).first()
-    counts.unpersist()
+    table = counts.toArrow()
     n = np.column_stack([table[f"n{i}"].to_numpy() for i in range(len(languages))]).astype(float)
-    # Half an occurrence for what a language lacks; frequencies relative to the mean of all languages.
-    scores = np.log(n + 0.5) - np.log(np.array([t or 0 for t in totals], float) + 1)
-    return Model(languages, {w: i for i, w in enumerate(table["feature"].to_pylist())}, scores.reshape(-1, len(languages)),
+    share = n / np.maximum(n.sum(axis=0), 1)
+    # Part of each frequency is the mean of all languages, so that what a language lacks costs the same in all
+    # of them, however little text it was learnt from.
+    scores = np.log((1 - COMMON) * share + COMMON * share.mean(axis=1, keepdims=True))
+    return Model(languages, {w: i for i, w in enumerate(table["feature"].to_pylist())}, scores,
                  n.astype(np.int32))
 
 

@@ -136,6 +136,17 @@ def test_languages_of_held_out_texts(docs):
     assert kept.columns == docs.columns and kept.where("doc_id < 64").count() == 64 and kept.where("doc_id = 67").count() == 0
 
 
+@pytest.mark.parametrize("rare", ["ice talo", "talo on " * 30])
+def test_a_rare_language_takes_no_other_texts(spark, rare):
+    # One text of an invented third language, which shares a word with the first.
+    rng = random.Random(8)
+    north, south = [f"n{c}rd{d}" for c in "aeiou" for d in "klmnst"] + ["ice"], [f"s{c}l{d}" for c in "aeiou" for d in "pqrstv"]
+    texts = [(i, " ".join(rng.choices((north, south)[i % 2], k=rng.randint(2, 80))), ("no", "su")[i % 2]) for i in range(400)]
+    rows = spark.createDataFrame([*texts, (400, rare, "fi")], "doc_id long, text string, lang string")
+    found = language.identify(rows, "text", language.fit(rows, "text", "lang"), ["doc_id"])
+    assert {r.doc_id: r.lang_pred for r in found.select("kept.doc_id", "lang_pred").collect()} == {i: lang for i, _, lang in [*texts, (400, rare, "fi")]}
+
+
 def test_texts_in_no_learnt_language_are_dropped(spark, docs):
     # Words of a third language that no label teaches, and random letters; both are made up for this test.
     rng = random.Random(8)
