@@ -179,10 +179,11 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     joined, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
-        at = joined.find(wanted)
+        at, counted, place = joined.find(wanted), 0, 0
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
-            at = joined.find(wanted, at + 1)
+            place += joined.count(b" ", counted, at)
+            found.append((place, label))
+            counted, at = at, joined.find(wanted, at + 1)
     return found
 
 

@@ -444,3 +444,10 @@ def test_empty_tables(empty):
     if os.path.exists(TOKENIZER):
         assert packing.pack(empty, "doc_id", "text", TOKENIZER).count() == 0
         assert tokens.count_tokens(empty, "text", TOKENIZER, ["doc_id"]).count() == 0
+
+
+def test_places_of_phrases_in_a_repetitive_text():
+    # Counting from the start of the text at every place would take minutes.
+    text = b"cc by x mit license " * 50000 + b"cc"
+    assert sorted(licenses.phrase_places(licenses.words_of(text))) == sorted(
+        [(5 * i, "cc-by") for i in range(50000)] + [(5 * i + 3, "mit") for i in range(50000)])
