@@ -17,7 +17,6 @@ confirmed on full sets. Then they give all likely pairs that are still unconnect
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,7 @@ LIKELY = int(SKETCH * PERCENT / 100 - 3.5 * (SKETCH * PERCENT / 100 * (1 - PERCE
 #: Trees after which a pair at the limit that needs six levels is missed once in a thousand times.
 TREES = 10
 #: Sets that a node may hold to be compared exhaustively.
-SMALL = 1024
+SMALL = 2048
 #: Rows of one or two numbers that may be sent to all workers (16 MB).
 BROADCAST_ROWS = 1 << 20
 
@@ -160,7 +159,7 @@ def grow(sets: DataFrame, texts: DataFrame, home: str, small: int = SMALL, trees
     """Nodes (node, set) of at most about two times ``small`` sets, and links (a, b) found on the way."""
     spark = sets.sparkSession
     rows = sets.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("node"), "set", "sketch")
-    done, links, level = [], [spark.createDataFrame([], LINKS)], 0
+    done, links, level = [], [], 0
     while True:
         at = f"{home}/level-{level}"
         branch(rows).write.parquet(f"{at}/children")
@@ -168,23 +167,28 @@ def grow(sets: DataFrame, texts: DataFrame, home: str, small: int = SMALL, trees
         children.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{at}/sizes")
         sizes = spark.read.parquet(f"{at}/sizes").select("node", "n")
         large = bounded(sizes.where(F.col("n") > small).select("node"))
-        done.append(children.join(large, "node", "left_anti").join(sizes, "node").select("node", "set"))
+        children.join(large, "node", "left_anti").join(sizes, "node").select("node", "set").write.parquet(f"{at}/small")
+        done.append(f"{at}/small")
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, done), reduce(DataFrame.unionByName, links)
+            break
         children.join(large, "node").join(sets.select("set", "sketch"), "set").write.parquet(f"{at}/large")
         rows = spark.read.parquet(f"{at}/large")
 
-        looks = near_first(rows)
+        near_first(rows).write.parquet(f"{at}/looks")
+        looks = spark.read.parquet(f"{at}/looks")
         dense = cut(looks, small)[1]
         if not dense.isEmpty():
             pairs = looks.join(dense, "node", "left_semi").where("near AND set != first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-            links.append(confirm(pairs, full_sets(pairs, sets, texts, f"{at}/full"), f"{at}/links"))
-            near = links[-1].select(F.col("a").alias("first"), F.col("b").alias("set"), F.lit(True).alias("linked"))
-            known = looks.join(near, ["first", "set"], "left").withColumn("near", F.coalesce("linked", F.lit(False)))
-            parts, dense = cut(known, small)
-            done.append(parts)
+            near = confirm(pairs, full_sets(pairs, sets, texts, f"{at}/full"), f"{at}/links").select(
+                F.col("a").alias("first"), F.col("b").alias("set"), F.lit(True).alias("linked"))
+            parts, dense = cut(looks.join(near, ["first", "set"], "left").withColumn("near", F.coalesce("linked", F.lit(False))), small)
+            parts.write.parquet(f"{at}/parts")
+            links.append(f"{at}/links")
+            done.append(f"{at}/parts")
             rows = rows.join(dense, "node", "left_anti")
         level += 1
+    found = spark.read.schema(LINKS).parquet(*links) if links else spark.createDataFrame([], LINKS)
+    return spark.read.schema("node long, set long").parquet(*done), found
 
 
 # ------------------------------------------------------------------ pairs inside small nodes
@@ -273,15 +277,14 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str, small: int =
     texts = rows.select(quoted(text_column).alias("text"), F.xxhash64(quoted(text_column)).alias("text_hash"))
 
     nodes, links = grow(sets, texts, home, small, trees)
-    nodes.join(sets.select("set", "sketch"), "set").write.parquet(f"{home}/nodes")
-    nodes = spark.read.parquet(f"{home}/nodes")
-    compare(nodes.withColumn("group", F.col("set")), False).distinct().write.parquet(f"{home}/first")
+    sketched = nodes.join(sets.select("set", "sketch"), "set")
+    compare(sketched.withColumn("group", F.col("set")), False).distinct().write.parquet(f"{home}/first")
     first = spark.read.parquet(f"{home}/first")
-    # They reach every set that is on a likely pair at all.
     full = full_sets(first, sets, texts, f"{home}/full")
     groups = connected_components(links.unionByName(confirm(first, full, f"{home}/first-links")), "a", "b").toDF("set", "label")
-    labelled = nodes.join(groups, "set", "left").withColumn("group", F.coalesce("label", "set"))
-    more = confirm(compare(labelled, True).distinct(), full, f"{home}/more-links")
+    # Every set that is on a likely pair at all has its full set by now.
+    grouped = full.select("set").join(groups, "set", "left").select("set", F.coalesce("label", "set").alias("group"))
+    more = confirm(compare(sketched.join(grouped, "set"), True).distinct(), full, f"{home}/more-links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(more), "a", "b").toDF("set", "label")
 
