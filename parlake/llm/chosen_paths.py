@@ -11,12 +11,12 @@ similar to one of them, the node is cut into parts, each with all of the others:
 are linked already, all other pairs still meet.
 
 Sketches only propose. Nodes first give the most similar pairs that hold their sets together, which are
-confirmed on full sets. Then they give all likely pairs that are still unconnected.
+confirmed on full sets. Then every likely pair that is still unconnected is checked where it meets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -224,8 +224,8 @@ def likely_pairs(node: np.ndarray, group: np.ndarray, tokens: np.ndarray) -> tup
         step += 1
 
 
-def spanning(pairs: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Of ``pairs``, in order, those that connect what is not connected yet."""
+def spanning(pairs: np.ndarray, holds: Callable[[int], bool] = lambda at: True) -> Iterator[tuple[int, int]]:
+    """Of ``pairs``, in order, those that connect what is not connected yet and that hold, by their place."""
     parent: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -233,30 +233,61 @@ def spanning(pairs: np.ndarray) -> Iterator[tuple[int, int]]:
             parent[x] = x = parent.get(up, up)
         return x
 
-    for a, b in pairs.tolist():
+    for at, (a, b) in enumerate(pairs.tolist()):
         x, y = top(a), top(b)
-        if x != y:
+        if x != y and holds(at):
             parent[x] = y
             yield a, b
 
 
-def compare(nodes: DataFrame, every_pair: bool) -> DataFrame:
-    """Likely pairs (a, b) inside the nodes (node, set, sketch, group) between sets of different groups.
+def by_node(rows: DataFrame) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node")
 
-    All of them, or only the most similar ones that connect as much as all would.
+
+def likely(part: pa.Table, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The likely pairs of whole nodes, as places (i, j) and as sets (least first), the most similar ones first."""
+    sets = part["set"].to_numpy()
+    i, j, equal = likely_pairs(part["node"].to_numpy(), group, sketches(part["sketch"].combine_chunks()))
+    pairs = np.stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j])], axis=1)
+    order = np.lexsort((pairs[:, 1], pairs[:, 0], -equal))
+    return np.stack([i, j], axis=1)[order], pairs[order]
+
+
+def links_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    found = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+
+def propose(nodes: DataFrame) -> DataFrame:
+    """The most similar likely pairs (a, b) that connect the sets of each node (node, set, sketch) as all of them would."""
+    def run(batches):
+        for part in whole_nodes(batches):
+            yield links_batch(list(spanning(likely(part, part["set"].to_numpy())[1])))
+
+    return by_node(nodes.select("node", "set", "sketch")).mapInArrow(run, LINKS)
+
+
+def join_groups(nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect different groups; ``nodes``: node, set, sketch, group, shingles.
+
+    Every likely pair of a node is checked on its full sets, unless links found before connect its groups.
     """
     def run(batches):
         for part in whole_nodes(batches):
-            sets = part["set"].to_numpy()
-            i, j, equal = likely_pairs(part["node"].to_numpy(), part["group"].to_numpy(), sketches(part["sketch"].combine_chunks()))
-            pairs = np.stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j])], axis=1)
-            if not every_pair:
-                pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0], -equal))]
-                pairs = np.array(list(spanning(pairs)), np.int64).reshape(-1, 2)
-            pairs = np.unique(pairs, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            full, group = part["shingles"].combine_chunks(), part["group"].to_numpy()
+            starts, values = full.offsets.to_numpy(), full.values.to_numpy()
+            places = likely(part, group)[0]
+
+            def linked(pair: tuple[int, int]) -> bool:
+                one, other = (values[starts[k]:starts[k + 1]] for k in pair)
+                if 100 * min(len(one), len(other)) < PERCENT * max(len(one), len(other)):
+                    return False
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                return 100 * common >= PERCENT * (len(one) + len(other) - common)
+
+            yield links_batch(list(spanning(group[places], lambda at: linked(places[at].tolist()))))
 
-    return nodes.select("node", "set", "sketch", "group").repartition("node").sortWithinPartitions("node").mapInArrow(run, LINKS)
+    return by_node(nodes.select("node", "set", "sketch", "group", "shingles")).mapInArrow(run, LINKS)
 
 
 def near_copies(rows: DataFrame, id_column: str, text_column: str, small: int = SMALL, trees: int = TREES) -> DataFrame:
@@ -278,13 +309,14 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str, small: int =
 
     nodes, links = grow(sets, texts, home, small, trees)
     sketched = nodes.join(sets.select("set", "sketch"), "set")
-    compare(sketched.withColumn("group", F.col("set")), False).distinct().write.parquet(f"{home}/first")
+    propose(sketched).distinct().write.parquet(f"{home}/first")
     first = spark.read.parquet(f"{home}/first")
     full = full_sets(first, sets, texts, f"{home}/full")
     groups = connected_components(links.unionByName(confirm(first, full, f"{home}/first-links")), "a", "b").toDF("set", "label")
     # Every set that is on a likely pair at all has its full set by now.
-    grouped = full.select("set").join(groups, "set", "left").select("set", F.coalesce("label", "set").alias("group"))
-    more = confirm(compare(sketched.join(grouped, "set"), True).distinct(), full, f"{home}/more-links")
+    grouped = full.join(groups, "set", "left").select("set", "shingles", F.coalesce("label", "set").alias("group"))
+    join_groups(sketched.join(grouped, "set")).distinct().write.parquet(f"{home}/more-links")
+    more = spark.read.schema(LINKS).parquet(f"{home}/more-links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(more), "a", "b").toDF("set", "label")
 
