@@ -89,7 +89,7 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
 
     ``is_query`` is a test on the column ``id``. Every usable vector is searched but those with the query's
     own id, among vectors of its length; null, zero and non-finite vectors and null ids take no part. Equal scores
-    go to the smaller id; a repeated row counts once. Queries that find fewer than ``k`` within the
+    go to the smaller id; of rows that share an id, the one with the least vector counts. Queries that find fewer than ``k`` within the
     radius are searched again without one.
     """
     spark, home = vectors.sparkSession, work_dir(vectors.sparkSession, "neighbours")
@@ -162,7 +162,7 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    rows = rows.dropDuplicates(["id"])
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
     queries = rows.where(is_query)
     search(queries, asked_sizes, False).write.parquet(f"{home}/near")
     near = spark.read.parquet(f"{home}/near")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlake.llm.text import quoted, words_of
+from parlake.llm.text import SEPARATORS, quoted, words_of
 from parlake.session import work_dir
 
 #: Rows that costs and rejections are estimated on.
@@ -50,26 +50,47 @@ def repeated_lines(text: Column) -> Column:
     return bound_to(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
+def lines_of(text: Column) -> Column:
+    """The lines of a text that hold a word, without white space around them."""
+    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SEPARATORS))), lambda x: x != "")
+
+
 def measures(text: Column, words: Column) -> dict[str, Column]:
-    """What the rules look at, as expressions over a text and its words."""
+    """What the rules look at, as expressions over a text and its words; only those that a rule uses are computed."""
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_dup_lines": repeated_lines(text),
         "n_repeat_words": repeated_window_words(words),
+        "n_lines": F.size(lines_of(text)).cast("long"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
+        "n_letter_words": F.size(F.filter(words, lambda w: w.rlike(r"\p{L}"))).cast("long"),
+        "n_bullet_lines": F.size(F.filter(lines_of(text), lambda x: x.rlike(r"^[-*\u2022\u2023\u25CF]"))).cast("long"),
+        "n_cut_lines": F.size(F.filter(lines_of(text), lambda x: x.endswith("...") | x.endswith("\u2026"))).cast("long"),
+        "n_fillers": F.regexp_count(text, F.lit(r"(?i)lorem ipsum")).cast("long"),
     }
 
 
+#: Measures that are reported for every text. Rules that need no others cost nothing there.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 #: What a text must not be: name -> test that is true for a text that breaks the rule.
-RULES: dict[str, Callable[[Measures], Column]] = {
+REPORTED_RULES: dict[str, Callable[[Measures], Column]] = {
     "too short": lambda m: m["n_words"] < 50,
     "repeats itself": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
     "symbols instead of words": lambda m: 4 * m["n_symbols"] > m["n_words"],
-    "shouts": lambda m: 2 * m["n_capitals"] > m["word_chars"],
     "words too short or too long": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
 }
+FURTHER_RULES: dict[str, Callable[[Measures], Column]] = {
+    "shouts": lambda m: 2 * m["n_capitals"] > m["word_chars"],
+    "repeats lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "words without letters": lambda m: 5 * m["n_letter_words"] < 4 * m["n_words"],
+    "only bullet points": lambda m: 10 * m["n_bullet_lines"] > 9 * m["n_lines"],
+    "lines cut off": lambda m: 10 * m["n_cut_lines"] > 3 * m["n_lines"],
+    "placeholder text": lambda m: m["n_fillers"] > 0,
+}
+RULES = REPORTED_RULES | FURTHER_RULES
 
 
 def with_measures(text: Column, test: Callable[[Measures], Column]) -> Column:
@@ -104,15 +125,20 @@ def passes(rules: list[Callable[[Measures], Column]], found: Measures) -> Column
 
 
 def measure_quality(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every row's id, measures and ``kept``: whether its text breaks none of ``RULES``.
+    """Every row's id, its ``REPORTED`` measures and ``kept``: whether its text breaks none of ``RULES``.
 
-    A null text is an empty one, which is too short. Repeated rows come back each; null ids stay null.
+    Rules on the reported measures come first. The others look at the text again, in order of texts rejected per second, and
+    only at texts that no rule has rejected yet. A null text is an empty one, which is too short. Repeated rows come
+    back each; null ids stay null.
     """
-    order = order_rules(rows, text_column, RULES)
+    order = [*REPORTED_RULES, *order_rules(rows, text_column, FURTHER_RULES)]
+    # Exploded, so that a filter on the result can't make the optimizer split the text anew for every word.
     texts = rows.select(quoted(id_column).alias(id_column), F.coalesce(quoted(text_column), F.lit("")).alias("text")) \
-                .withColumn("words", words_of(F.col("text")))
-    measured = texts.select(id_column, *[c.alias(k) for k, c in measures(F.col("text"), F.col("words")).items()])
-    return measured.withColumn("kept", passes([RULES[k] for k in order], {k: F.col(k) for k in measures(F.lit(""), F.array())}))
+                .select("*", F.explode(F.array(words_of(F.col("text")))).alias("words"))
+    found = measures(F.col("text"), F.col("words"))
+    measured = texts.select("*", *[found[k].alias(k) for k in REPORTED])
+    kept = passes([RULES[k] for k in order], found | {k: F.col(k) for k in REPORTED})
+    return measured.select(id_column, *REPORTED, kept.alias("kept"))
 
 
 def well_written(rows: DataFrame, text_column: str) -> DataFrame:

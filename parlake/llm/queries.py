@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality.measure_quality(read_table(spark, folder, "documents"), "doc_id", "text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        failed.alias("base_failed"), "kept", "n_capitals")
+                        failed.alias("base_failed"), "kept")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,6 +205,36 @@ def test_the_filter_keeps_what_the_measures_keep(docs):
     assert filtered.columns == docs.columns and {r.doc_id for r in filtered.collect()} == kept
 
 
+def test_rules_beyond_the_reported_measures(spark):
+    # Texts made up to break one rule each.
+    fine = [" ".join(word + end for word in "Line tells of wind number and the sea near town".split()) for end in "abcdefghij"]
+    broken = {
+        "shouts": [x.upper() for x in fine],
+        "repeats lines": fine[:6] + ["again", "so", "it"] * 3,
+        "words without letters": [x + f" {k}1 {k}2 {k}3 {k}4" for k, x in enumerate(fine)],
+        "only bullet points": ["- " + x for x in fine],
+        "lines cut off": [x + "..." if k < 4 else x for k, x in enumerate(fine)],
+        "placeholder text": fine + ["Lorem ipsum dolor"],
+    }
+    table = spark.createDataFrame([("fine", "\n".join(fine)), *[(k, "\n".join(x)) for k, x in broken.items()]], "doc_id string, text string")
+    for name, rule in quality.RULES.items():
+        hit = table.where(quality.with_measures(F.col("text"), rule)).collect()
+        assert [r.doc_id for r in hit] == [name] * (name in broken)
+    assert [r.doc_id for r in quality.measure_quality(table, "doc_id", "text").where("kept").collect()] == ["fine"]
+
+
+def test_order_changes_the_work_not_the_result(spark):
+    """A rule that fails on every text it sees does no harm behind one that rejects them all."""
+    table = spark.createDataFrame([("a b",), ("",), ("x " * 60,)], "text string")
+    reject, fail = lambda m: m["n_words"] >= 0, lambda m: F.raise_error(F.lit("evaluated")).cast("boolean")
+    run = lambda rules: table.where(quality.with_measures(F.col("text"), lambda found: quality.passes(rules, found))).count()
+    assert run([reject, fail]) == 0
+    with pytest.raises(Exception, match="evaluated"):
+        run([fail, reject])
+    rules = list(quality.RULES.values())
+    assert run(rules) == run(rules[::-1])
+
+
 # ------------------------------------------------------------------ near copies
 def test_groups_equal_all_pairs(spark, docs):
     rng = random.Random(8)
@@ -366,6 +396,10 @@ def test_neighbours_against_brute_force(spark):
     mixed = neighbours.nearest(table.where("vec_id < 300").union(longer), "vec_id", "embedding", F.col("id") % 50 == 0).collect()
     assert Counter(r.query_id for r in mixed) == {q: 5 for q in range(0, 300, 50)} | {3300: 1}
     assert all((r.query_id < 300) == (r.vec_id < 300) for r in mixed)
+    # Of two vectors with one id the same one counts, however the table is dealt.
+    twins = table.where("vec_id < 100").union(spark.createDataFrame([(k, [float(k % 3 - 1)] * 23 + [2.0], 1) for k in range(100)], table.schema))
+    one, two = [neighbours.nearest(twins.repartition(n, "id", "embedding"), "vec_id", "embedding", F.col("id") % 50 == 0) for n in (1, 7)]
+    assert sorted(r.vec_id for r in one.collect()) == sorted(r.vec_id for r in two.collect())
     few = neighbours.nearest(table.where("vec_id in (0, 3, 4)"), "vec_id", "embedding", F.col("id") % 50 == 0)
     assert few.count() == 2
     assert neighbours.nearest(table.limit(0), "vec_id", "embedding", F.col("id") % 50 == 0).count() == 0
