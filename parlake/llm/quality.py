@@ -84,7 +84,7 @@ REPORTED_RULES: dict[str, Callable[[Measures], Column]] = {
 }
 FURTHER_RULES: dict[str, Callable[[Measures], Column]] = {
     "shouts": lambda m: 2 * m["n_capitals"] > m["word_chars"],
-    "repeats lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "repeats lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "words without letters": lambda m: 5 * m["n_letter_words"] < 4 * m["n_words"],
     "only bullet points": lambda m: 10 * m["n_bullet_lines"] > 9 * m["n_lines"],
     "lines cut off": lambda m: 10 * m["n_cut_lines"] > 3 * m["n_lines"],

@@ -210,7 +210,7 @@ def test_rules_beyond_the_reported_measures(spark):
     fine = [" ".join(word + end for word in "Line tells of wind number and the sea near town".split()) for end in "abcdefghij"]
     broken = {
         "shouts": [x.upper() for x in fine],
-        "repeats lines": fine[:6] + ["again", "so", "it"] * 3,
+        "repeats lines": fine[:6] + ["again", "so", "it"] * 6,
         "words without letters": [x + f" {k}1 {k}2 {k}3 {k}4" for k, x in enumerate(fine)],
         "only bullet points": ["- " + x for x in fine],
         "lines cut off": [x + "..." if k < 4 else x for k, x in enumerate(fine)],
