@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Every node links its larger neighbours to the least one it knows (large star), then its smaller
     ones (small star), in turn. The number of steps grows with the logarithm of a component's size,
-    not with its longest path, and the links never become more than the edges.
+    not with its longest path, and the links never become more than the edges. No step broadcasts a
+    table, as the broadcasts of many steps would add up in the driver's memory.
     """
     spark, home = edges.sparkSession, work_dir(edges.sparkSession, "components")
     e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -58,7 +59,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     def least_known(rows):
         """Each row (a, b) with the least of a and all b that a is linked to."""
-        return rows.join(rows.groupBy("a").agg(F.min("b").alias("m")), "a").withColumn("m", F.least("a", "m"))
+        return rows.join(rows.groupBy("a").agg(F.min("b").alias("m")).hint("merge"), "a").withColumn("m", F.least("a", "m"))
 
     def fingerprint(rows):
         return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -76,4 +77,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if state == before:
             break
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    return nodes.join(labels.hint("merge"), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
