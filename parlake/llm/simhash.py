@@ -10,6 +10,8 @@ three bits without listing all pairs of a group:
    k segments differs in at most k * 3 / 4 bits: none in the first, one in the first two, two in the
    first three. Entries are made for the first two segments, with every bit of the second one changed
    in turn; the longer chain is checked before the full distance.
+
+Tables of fingerprints grow with the texts, so their joins are merge joins: none is broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def far_links(prints: DataFrame) -> DataFrame:
         F.inline(F.array(*[entry(i, F.col("k")) for i in range(SEGMENTS)])))
     apart = F.col("bits").bitwiseXOR(F.col("other"))
     third = F.get(F.array(*[segment(apart, i + 1) + F.shiftleft(segment(apart, i + 2), SEGMENT_BITS) for i in range(SEGMENTS)]), F.col("i"))
-    pairs = index.join(probes, ["i", "entry"]).where(
+    pairs = index.join(probes.hint("merge"), ["i", "entry"]).where(
         (F.col("bits") < F.col("other")) & (F.col("label") != F.col("other_label"))
         & (F.bit_count(third) <= 2) & (F.bit_count(apart) <= MOST_BITS))
     return pairs.select(F.col("label").alias("src"), F.col("other_label").alias("dst")).distinct()
@@ -106,11 +108,11 @@ def _grouped(rows: DataFrame, text_column: str, key: Column) -> tuple[DataFrame,
     found.groupBy("bits").agg(F.min("id").alias("id")).write.parquet(f"{home}/prints")
     prints = spark.read.parquet(f"{home}/prints")
     near = connected_components(close_links(prints.select("bits")))
-    (prints.join(near.withColumnRenamed("node", "bits"), "bits", "left")
+    (prints.join(near.withColumnRenamed("node", "bits").hint("merge"), "bits", "left")
      .select("bits", "id", F.coalesce("label", "bits").alias("label")).write.parquet(f"{home}/groups"))
     groups = spark.read.parquet(f"{home}/groups")
     wider = connected_components(far_links(groups.select("bits", "label"))).toDF("label", "wider")
-    return found, groups.join(wider, "label", "left").select("bits", "id", F.coalesce("wider", "label").alias("label"))
+    return found, groups.join(wider.hint("merge"), "label", "left").select("bits", "id", F.coalesce("wider", "label").alias("label"))
 
 
 def near_copies(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -121,8 +123,8 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """
     found, joined = _grouped(rows.select(quoted(id_column).alias("id"), quoted(text_column).alias("text")), "text", F.col("kept.id"))
     least = joined.groupBy("label").agg(F.min("id").alias("component_id"))
-    of = joined.select("bits", "label").join(least, "label").select("bits", "component_id")
-    return found.join(of, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
+    of = joined.select("bits", "label").join(least.hint("merge"), "label").select("bits", "component_id")
+    return found.join(of.hint("merge"), "bits").select(F.col("id").alias(id_column), "bits", "component_id")
 
 
 def one_of_each(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -138,4 +140,4 @@ def one_of_each(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     key = F.struct(kept["id"].isNull().alias("none"), kept["id"].alias("id"), kept["row"].alias("row"))
     _, groups = _grouped(numbered.select(whole[id_column].alias("id"), "row", whole[text_column].alias("text")), "text", key)
     stay = groups.groupBy("label").agg(F.min("id").alias("first")).select("first.row")
-    return numbered.join(stay, "row", "left_semi").select("whole.*")
+    return numbered.join(stay.hint("merge"), "row", "left_semi").select("whole.*")

@@ -272,6 +272,11 @@ def test_fingerprints_and_one_of_each(docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {r.component_id for r in rows.values()}
 
 
+def test_near_copies_send_no_table_through_the_driver(docs):
+    for found in (simhash.near_copies(docs, "doc_id", "text"), simhash.one_of_each(docs, "doc_id", "text")):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_of_each_text_stays_whatever_its_id(spark):
     one, two, three = ("north wind and storm over the ice " * 5, "el sol y el mar en la arena " * 5, "a quite different third text " * 5)
     rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, one)]
