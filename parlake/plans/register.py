@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parlake.functions.json import parse_valid, struct_from_paths
 from parlake.plans import models
 from parlake.plans.flatten import dated_votes, flatten_group_terms, flatten_terms
+from parlake.session import work_dir
 
 DEFAULT_ON_DATE = "2025-01-15"
 
@@ -131,22 +132,48 @@ def held_meetings(docs: DataFrame) -> DataFrame:
                     F.when(ends > starts, ends).otherwise(starts + moment).alias("ends_at")))
 
 
+def sessions(meetings: DataFrame) -> DataFrame:
+    """Each meeting with its ``session``: the body's meetings of one day that overlap, directly or through others, share one."""
+    order = Window.partitionBy("organeReuniRef", "day").orderBy("starts_at", "uid")
+    earlier_end = F.max("ends_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(earlier_end <= F.col("starts_at"), F.lit(True)).cast("int")
+    return (meetings.withColumn("begins", begins)
+            .withColumn("session", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("begins"))
+
+
+def like_deputies(terms: DataFrame) -> DataFrame:
+    """Deputies with equal ``terms`` as one row: their number ``deputies`` and the least of them as ``like``."""
+    term = F.struct("organeRef", F.substring("dateDebut", 1, 10).alias("dateDebut"), F.substring("dateFin", 1, 10).alias("dateFin"))
+    return (terms.groupBy("acteurRef").agg(F.array_sort(F.collect_set(term)).alias("terms"))
+            .groupBy("terms").agg(F.min("acteurRef").alias("like"), F.count("*").alias("deputies")))
+
+
 def meeting_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every meeting, how many deputies were convened to it, and how many of them to another one at the same time.
 
-    Each deputy's meetings are swept once in the order of their start: one clashes if an earlier one ends
-    after it starts, or if the next one starts before it ends. No pairs of meetings are made.
+    Overlapping meetings of one body and day clash for everyone convened, so they are one session. Each
+    deputy's sessions are swept once in the order of their start: one clashes if an earlier one ends after it
+    starts, or if the next one starts before it ends. Deputies with equal terms are swept as one. So deputies
+    meet the sessions that fit in a calendar, not every meeting, and no pairs of meetings are made.
     """
-    meetings = held_meetings(models.documents(spark, tables_dir, "reunions"))
+    home = work_dir(spark, "meeting-clashes")
+    sessions(held_meetings(models.documents(spark, tables_dir, "reunions"))).write.parquet(f"{home}/meetings")
+    meetings = spark.read.parquet(f"{home}/meetings")
+    session = ["organeReuniRef", "day", "session"]
+    held = meetings.groupBy(*session).agg(F.min("starts_at").alias("starts_at"), F.max("ends_at").alias("ends_at"), F.count("*").alias("meetings"))
+
     terms = flatten_terms(models.documents(spark, tables_dir, "acteurs")).where("acteurRef IS NOT NULL AND organeRef IS NOT NULL")
-    convened = (meetings.join(terms, F.col("organeReuniRef") == F.col("organeRef")).where(in_force(F.col("day")))
-                .select("acteurRef", "uid", "starts_at", "ends_at").distinct())
-    order = Window.partitionBy("acteurRef").orderBy("starts_at", "uid")
+    # A number of its own, as few bytes of terms can meet very many sessions.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    people = like_deputies(terms).repartition(tasks, "like").select("like", "deputies", F.inline("terms"))
+    convened = (people.join(held, F.col("organeReuniRef") == F.col("organeRef")).where(in_force(F.col("day")))
+                .select("like", "deputies", *session, "starts_at", "ends_at", "meetings").distinct())
+    order = Window.partitionBy("like").orderBy("starts_at", *session)
     earlier_end = F.max("ends_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    clash = (earlier_end > F.col("starts_at")) | (F.lead("starts_at").over(order) < F.col("ends_at"))
-    counts = (convened.select("uid", F.coalesce(clash, F.lit(False)).alias("clash"))
-              .groupBy("uid").agg(F.count("*").alias("convened"), F.count_if("clash").alias("double_booked")))
+    clash = (F.col("meetings") > 1) | (earlier_end > F.col("starts_at")) | (F.lead("starts_at").over(order) < F.col("ends_at"))
+    counts = (convened.select(*session, "deputies", F.coalesce(clash, F.lit(False)).alias("clash")).groupBy(*session)
+              .agg(F.sum("deputies").alias("convened"), F.sum(F.when(F.col("clash"), F.col("deputies"))).alias("double_booked")))
     none = F.lit(0).cast("bigint")
-    return (meetings.join(counts, "uid", "left")
+    return (meetings.join(counts, session, "left")
             .select("uid", "organeReuniRef", "starts_at", F.coalesce("convened", none).alias("convened"),
                     F.coalesce("double_booked", none).alias("double_booked")))

@@ -176,3 +176,14 @@ def test_refreshed_models_and_audit(spark, sf001):
     audit = set(map(tuple, runs.load_audit(spark, sf001).collect()))
     assert {row for row in audit if row[0] == "amendements"} == audited
     assert {source for source, _ in audit} == {"acteurs", "organes", "pays", "reunions", "scrutins", "amendements", "agenda"}
+
+
+def test_overlapping_meetings_and_equal_deputies_count_once(spark):
+    meetings = spark.createDataFrame(
+        [("a", "B", "d", 1, 3), ("b", "B", "d", 2, 6), ("c", "B", "d", 5, 7), ("d", "B", "d", 7, 8), ("e", "C", "d", 1, 9)],
+        "uid string, organeReuniRef string, day string, starts_at int, ends_at int")
+    assert {r.uid: r.session for r in register.sessions(meetings).collect()} == {"a": 1, "b": 1, "c": 1, "d": 2, "e": 1}
+    terms = spark.createDataFrame(
+        [("p", "B", "2024-01-01", None), ("q", "B", "2024-01-01T00:00", None), ("r", "B", "2024-01-02", None)],
+        "acteurRef string, organeRef string, dateDebut string, dateFin string")
+    assert {(r.like, r.deputies) for r in register.like_deputies(terms).collect()} == {("p", 2), ("r", 1)}
