@@ -157,6 +157,28 @@ def test_texts_in_no_learnt_language_are_dropped(spark, docs):
     assert {r.doc_id for r in kept.collect()} == set(range(64))
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    # Invented words, each in one text only.
+    words = ["".join("abcdefghij"[int(d)] for d in str(i)) for i in range(10000, 14500)]
+    rows = spark.createDataFrame([(w + " storm", "no") for w in words], "text string, lang string")
+    model = language.fit(rows, "text", "lang")
+    assert set(words) <= model.rows.keys() and model.counts[model.rows["storm"]].tolist() == [4500]
+    assert language.usual_shares(spark, model) == {"no": 0.5}
+
+
+def test_languages_do_not_depend_on_what_workers_hold(docs, monkeypatch):
+    def found():
+        model = language.fit(docs.where("doc_id % 3 != 0"), "text", "lang")
+        rows = language.identify(docs, "text", model, ["doc_id"], {"no": 0.6, "su": 0.6})
+        return {r.doc_id: (r.lang_pred, pytest.approx(r.score)) for r in rows.select("kept.doc_id", "lang_pred", "score").collect()}, model.whole
+
+    (all_held, whole), kept = found(), {r.doc_id for r in language.known_language(docs, "text", "lang").collect()}
+    monkeypatch.setattr(language, "FREQUENT_FEATURES", 30)
+    monkeypatch.setattr(language, "HELD_COUNTS", 10)
+    assert whole and found() == (all_held, False)
+    assert {r.doc_id for r in language.known_language(docs, "text", "lang").collect()} == kept
+
+
 def test_unknown_words_fall_back_to_pieces(docs):
     scores = language.Scores(language.fit(docs, "text", "lang"))
     north, south = (scores.table[scores[w]] for w in ("storms", "arenas"))
