@@ -11,7 +11,9 @@ similar to one of them, the node is cut into parts, each with all of the others:
 are linked already, all other pairs still meet.
 
 Sketches only propose. Nodes first give the most similar pairs that hold their sets together, which are
-confirmed on full sets. Then every likely pair that is still unconnected is checked where it meets.
+confirmed on full sets. Sets of a node that likely pairs hold together are a family. If one of its links does
+not hold, every likely pair of the family that is still unconnected is checked on full sets. Most
+families meet in several trees, but are checked once.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ BROADCAST_ROWS = 1 << 20
 
 ODD = np.random.default_rng(7).integers(0, 1 << 63, SKETCH + 64, np.uint64) * np.uint64(2) + np.uint64(1)
 LINKS = "a long, b long"
+FAMILIES = f"family long, {LINKS}"
 
 
 # ------------------------------------------------------------------ sets and sketches
@@ -224,47 +227,68 @@ def likely_pairs(node: np.ndarray, group: np.ndarray, tokens: np.ndarray) -> tup
         step += 1
 
 
-def spanning(pairs: np.ndarray, holds: Callable[[int], bool] = lambda at: True) -> Iterator[tuple[int, int]]:
-    """Of ``pairs``, in order, those that connect what is not connected yet and that hold, by their place."""
-    parent: dict[int, int] = {}
+def top(parent: dict[int, int], x: int) -> int:
+    """What stands for all that ``x`` is connected with."""
+    while (up := parent.get(x, x)) != x:
+        parent[x] = x = parent.get(up, up)
+    return x
 
-    def top(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = x = parent.get(up, up)
-        return x
 
+def spanning(pairs: np.ndarray, parent: dict[int, int], holds: Callable[[int], bool] = lambda at: True) -> np.ndarray:
+    """Of ``pairs``, in order, those that connect what is not connected in ``parent`` yet and that hold, by their place."""
+    found = []
     for at, (a, b) in enumerate(pairs.tolist()):
-        x, y = top(a), top(b)
+        x, y = top(parent, a), top(parent, b)
         if x != y and holds(at):
             parent[x] = y
-            yield a, b
+            found.append((a, b))
+    return np.array(found, np.int64).reshape(-1, 2)
 
 
 def by_node(rows: DataFrame) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node")
 
 
-def likely(part: pa.Table, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The likely pairs of whole nodes, as places (i, j) and as sets (least first), the most similar ones first."""
+def likely(part: pa.Table, group: np.ndarray) -> np.ndarray:
+    """The likely pairs of whole nodes, as places (i, j), the most similar ones first."""
     sets = part["set"].to_numpy()
     i, j, equal = likely_pairs(part["node"].to_numpy(), group, sketches(part["sketch"].combine_chunks()))
-    pairs = np.stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j])], axis=1)
-    order = np.lexsort((pairs[:, 1], pairs[:, 0], -equal))
-    return np.stack([i, j], axis=1)[order], pairs[order]
+    order = np.lexsort((np.maximum(sets[i], sets[j]), np.minimum(sets[i], sets[j]), -equal))
+    return np.stack([i, j], axis=1)[order]
 
 
-def links_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    found = np.array(pairs, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+def families(sets: np.ndarray, parent: dict[int, int]) -> np.ndarray:
+    """For each of ``sets``, a number that depends on nothing but the sets whose places are connected with its own."""
+    label = np.fromiter((top(parent, k) for k in range(len(sets))), np.int64, len(sets))
+    mixed = sets.astype(np.uint64) * ODD[0]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * ODD[1]
+    total = np.zeros(len(sets), np.uint64)
+    np.add.at(total, label, mixed ^ (mixed >> np.uint64(32)))
+    return total[label].view(np.int64)
 
 
 def propose(nodes: DataFrame) -> DataFrame:
-    """The most similar likely pairs (a, b) that connect the sets of each node (node, set, sketch) as all of them would."""
+    """The most similar likely pairs (a, b) that connect the sets of each node (node, set, sketch) as all of them would.
+
+    Pairs that hang together are of one ``family``, which is the same wherever the same sets meet.
+    """
     def run(batches):
         for part in whole_nodes(batches):
-            yield links_batch(list(spanning(likely(part, part["set"].to_numpy())[1])))
+            sets, parent = part["set"].to_numpy(), {}
+            links = spanning(likely(part, sets), parent)
+            pairs = np.sort(sets[links], axis=1)
+            columns = families(sets, parent)[links[:, 0]], pairs[:, 0], pairs[:, 1]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["family", "a", "b"])
+
+    return by_node(nodes.select("node", "set", "sketch")).mapInArrow(run, FAMILIES).distinct()
+
 
-    return by_node(nodes.select("node", "set", "sketch")).mapInArrow(run, LINKS)
+def unsettled(proposed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets (node, set, group) of each family of ``proposed`` that ``groups`` (set, label) don't put into one group."""
+    members = (proposed.select(F.col("family").alias("node"), F.explode(F.array("a", "b")).alias("set")).distinct()
+               .join(groups, "set", "left").select("node", "set", F.coalesce("label", "set").alias("group")))
+    apart = members.groupBy("node").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    return members.join(apart.select("node"), "node")
 
 
 def join_groups(nodes: DataFrame) -> DataFrame:
@@ -276,7 +300,7 @@ def join_groups(nodes: DataFrame) -> DataFrame:
         for part in whole_nodes(batches):
             full, group = part["shingles"].combine_chunks(), part["group"].to_numpy()
             starts, values = full.offsets.to_numpy(), full.values.to_numpy()
-            places = likely(part, group)[0]
+            places = likely(part, group)
 
             def linked(pair: tuple[int, int]) -> bool:
                 one, other = (values[starts[k]:starts[k + 1]] for k in pair)
@@ -285,7 +309,8 @@ def join_groups(nodes: DataFrame) -> DataFrame:
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 return 100 * common >= PERCENT * (len(one) + len(other) - common)
 
-            yield links_batch(list(spanning(group[places], lambda at: linked(places[at].tolist()))))
+            found = spanning(group[places], {}, lambda at: linked(places[at].tolist()))
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     return by_node(nodes.select("node", "set", "sketch", "group", "shingles")).mapInArrow(run, LINKS)
 
@@ -308,14 +333,16 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str, small: int =
     texts = rows.select(quoted(text_column).alias("text"), F.xxhash64(quoted(text_column)).alias("text_hash"))
 
     nodes, links = grow(sets, texts, home, small, trees)
-    sketched = nodes.join(sets.select("set", "sketch"), "set")
-    propose(sketched).distinct().write.parquet(f"{home}/first")
-    first = spark.read.parquet(f"{home}/first")
+    sketches_of = sets.select("set", "sketch")
+    propose(nodes.join(sketches_of, "set")).write.parquet(f"{home}/first")
+    proposed = spark.read.schema(FAMILIES).parquet(f"{home}/first")
+    first = proposed.select("a", "b").distinct()
     full = full_sets(first, sets, texts, f"{home}/full")
     groups = connected_components(links.unionByName(confirm(first, full, f"{home}/first-links")), "a", "b").toDF("set", "label")
+    unsettled(proposed, groups).write.parquet(f"{home}/unsettled")
     # Every set that is on a likely pair at all has its full set by now.
-    grouped = full.join(groups, "set", "left").select("set", "shingles", F.coalesce("label", "set").alias("group"))
-    join_groups(sketched.join(grouped, "set")).distinct().write.parquet(f"{home}/more-links")
+    open_families = spark.read.schema("node long, set long, group long").parquet(f"{home}/unsettled")
+    join_groups(open_families.join(sketches_of, "set").join(full, "set")).distinct().write.parquet(f"{home}/more-links")
     more = spark.read.schema(LINKS).parquet(f"{home}/more-links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(more), "a", "b").toDF("set", "label")

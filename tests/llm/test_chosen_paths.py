@@ -58,3 +58,17 @@ def test_odd_ids_and_no_rows(spark):
     got = chosen_paths.near_copies(spark.createDataFrame(rows, SCHEMA), "doc_id", "text").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, 1, 3), (None, 1, None), (None, 0, None), (3, 1, 3), (3, 1, 2), (2, 1, 2)], key=str)
     assert chosen_paths.near_copies(spark.createDataFrame([], SCHEMA), "doc_id", "text").count() == 0
+
+
+def test_sets_that_meet_in_many_nodes_are_checked_once(spark):
+    alike = chosen_paths.sketch(chosen_paths.shingles(b"a b c d e f g"))
+    nodes = spark.createDataFrame([(node, k, alike) for node in range(5) for k in (1, 2, 3)], "node long, set long, sketch binary")
+    proposed = chosen_paths.propose(nodes)
+    assert proposed.count() == 2
+
+    def left(*groups):
+        rows = chosen_paths.unsettled(proposed, spark.createDataFrame(groups, "set long, label long")).collect()
+        return sorted((r.set, r.group) for r in rows)
+
+    assert left((1, 1), (2, 1)) == [(1, 1), (2, 1), (3, 3)]
+    assert left((1, 1), (2, 1), (3, 1)) == []
