@@ -1,8 +1,8 @@
 """Which tokens of two tokenizers stand for the same part of a text, and how usual each such pair is.
 
-Texts are tokenised whole by both. Where tokens of both end and the next ones begin with a space, the text
-is cut into windows, mostly of one word. How the tokens of a window align depends on nothing but their
-ids, so that each worker works it out once per window and remembers it.
+Neither tokenizer joins a space with what stands before it, unless that is white space too. So texts are cut
+into parts there, mostly of one word. The tokens of a part and how they align depend on nothing but
+the part, so that each worker works them out once per part and remembers them.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from parlake.llm.text import annotate, decoded, least_class, quoted, size_class
 from parlake.llm.tokens import PRE_TOKENS, merge_ranks
 from parlake.session import work_dir
 
-#: Windows, and parts of texts with their tokens, that a worker remembers before it starts again (up to 400 MB).
+#: Parts of texts that a worker remembers before it starts again; it also does so after 16 times as many links.
 REMEMBERED = 1 << 19
-#: Longer parts are tokenised each time.
+#: Longer parts are aligned each time.
 LONGEST_REMEMBERED = 64
 PARTS = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Pairs, the most frequent ones, whose counts go to all workers (about 50 MB); the others are joined.
@@ -39,105 +39,76 @@ RESULTS = T.StructType([*[T.StructField(name, T.LongType()) for name in TOTALS],
                         T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.LongType()))])
 
 
-class Aligner:
-    """Tokens of whole texts by a byte-level BPE tokenizer (a) and a piece tokenizer with byte fallback (b)."""
+class Aligner(dict):
+    """Part of a text -> number of its alignment between a byte-level BPE tokenizer (a) and a piece tokenizer with
+    byte fallback (b), worked out when first asked for; None if the tokens of b don't spell the part."""
 
     def __init__(self, byte_bpe_path: str, pieces_path: str):
+        super().__init__()
         ranks = merge_ranks(Tokenizer.from_file(byte_bpe_path))
         self.a = tiktoken.Encoding("a", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        self.bytes_a = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self.bytes_a[i] = token
+        self.length_a = {i: len(token) for token, i in ranks.items()}
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(self.b.id_to_piece(list(range(self.b.vocab_size()))))]
-        self.length_a, self.length_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
         self.forget()
 
-    def tokens(self, spelt: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the whole text by both; ``spelt`` is the text with a space before it.
-
-        Neither tokenizer joins a space with what stands before it, unless that is white space too, so
-        that parts which begin with one are tokenised on their own and remembered.
-        """
-        ids = self.ids
-        found = [ids.get(part) or self.encode(part) for part in PARTS.split(spelt)]
-        return tuple(np.frombuffer(b"".join(side), np.uint32) for side in zip(*found))
+    def forget(self) -> None:
+        self.clear()
+        #: By number: groups as text; tokens of a, of b, and groups; where links start.
+        self.groups, self.totals, self.starts, self.links = [], array("q"), array("q", [0]), array("q")
 
-    def encode(self, part: str) -> tuple[bytes, bytes]:
-        # The second tokenizer puts the first space there itself.
-        found = tuple(np.array(ids, np.uint32).tobytes() for ids in (self.a.encode_ordinary(part), self.b.encode(part[1:])))
+    def __missing__(self, part: str) -> int | None:
+        number = self.learn(part)
         if len(part) <= LONGEST_REMEMBERED:
-            self.ids[part] = found
-        return found
+            self[part] = number
+        return number
 
-    def forget(self) -> None:
-        self.ids: dict[str, tuple[bytes, bytes]] = {}
-        #: Windows by their ids; then, per window, its groups as text and in number, and where its links start.
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.groups, self.n_groups, self.starts, self.links = [], array("q"), array("q", [0]), array("q")
-
-    def learn(self, window: tuple[bytes, bytes]) -> int | None:
-        """Cut two runs of tokens wherever both have an end; None if they stand for different bytes."""
-        a, b = (np.frombuffer(ids, np.uint32).tolist() for ids in window)
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != b"".join(parts_b):
+    def learn(self, part: str) -> int | None:
+        """Tokenise a part, which begins with a space, by both and cut it wherever both have an end."""
+        # The second tokenizer puts the first space there itself.
+        a, b = self.a.encode_ordinary(part), self.b.encode(part[1:])
+        parts_b = [self.bytes_b[i] for i in b]
+        if b"".join(parts_b) != part.encode():
             return None
-        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        groups, i, j, first = [], 0, 0, (0, 0)
+        ends_a, ends_b = list(accumulate([self.length_a[i] for i in a])), list(accumulate(map(len, parts_b)))
+        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
         while i < len(a):
             # Links are ids of a and b in one number.
-            self.links.append((a[i] << 32) + b[j])
+            links.append((a[i] << 32) + b[j])
             ahead = ends_a[i] - ends_b[j]
-            i, j = i + (ahead <= 0), j + (ahead >= 0)
+            if ahead <= 0:
+                i += 1
+            if ahead >= 0:
+                j += 1
             if not ahead:
-                groups.append(f"{','.join(map(str, a[first[0]:i]))}|{','.join(map(str, b[first[1]:j]))}")
-                first = (i, j)
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
+                single = i - first_a == 1 == j - first_b
+                groups.append(f"{a[first_a]}|{b[first_b]}" if single else f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
+                first_a, first_b = i, j
+        self.links.extend(links)
         self.starts.append(len(self.links))
-        self.known[window] = len(self.groups) - 1
-        return self.known[window]
-
-    def windows(self, a: np.ndarray, b: np.ndarray, spelt: bytes) -> list[int] | None:
-        """The windows of a text, cut at shared ends before spaces; None if the tokens of b don't spell it."""
-        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        if not len(ends_b) or ends_b[-1] != len(spelt):
-            return None
-        shared = np.zeros(len(spelt) + 1, bool)
-        shared[ends_a] = True
-        shared[:-1] &= np.frombuffer(spelt, np.uint8) == ord(" ")
-        to_b = np.flatnonzero(shared[ends_b])
-        to_a = np.searchsorted(ends_a, ends_b[to_b])
-        to_a, to_b = ((4 * (to + 1)).tolist() for to in (to_a, to_b))
-        ids_a, ids_b, found = a.tobytes(), b.tobytes(), []
-        for i, k, j, m in zip([0, *to_a], to_a, [0, *to_b], to_b):
-            window = ids_a[i:k], ids_b[j:m]
-            number = self.known.get(window)
-            if number is None and (number := self.learn(window)) is None:
-                return None
-            found.append(number)
-        return found
+        self.totals.extend((len(a), len(b), len(groups)))
+        self.groups.append(";".join(groups))
+        return len(self.groups) - 1
 
     def align(self, text: bytes) -> tuple:
         """One value for each of ``RESULTS``."""
-        if max(len(self.known), len(self.ids)) > REMEMBERED:
+        if max(len(self), len(self.groups), len(self.links) // 16) > REMEMBERED:
             self.forget()
         spelt = decoded(b" " + text)
-        a, b = self.tokens(spelt)
         # The tokens of a always spell what they are made from, which only differs from invalid UTF-8.
         valid = text and spelt.encode() == b" " + text
-        found = self.windows(a, b, b" " + text) if valid else None
-        if found is None:
+        found = list(map(self.__getitem__, PARTS.split(spelt))) if valid else [None]
+        if None in found:
             return 0, 0, 0, 0, "", [], []
         digest = sha256(";".join(map(self.groups.__getitem__, found)).encode()).hexdigest()
-        windows, times = np.unique(found, return_counts=True)
+        numbers, times = np.unique(found, return_counts=True)
         starts = np.frombuffer(self.starts, np.int64)
-        n_links = starts[windows + 1] - starts[windows]
-        places = np.repeat(starts[windows] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())
+        n_links = starts[numbers + 1] - starts[numbers]
+        places = np.repeat(starts[numbers] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())
         pairs, of = np.unique(np.frombuffer(self.links, np.int64)[places], return_inverse=True)
         n_pairs = np.bincount(of, np.repeat(times, n_links)).astype(np.int64)
-        return len(a), len(b), np.frombuffer(self.n_groups, np.int64)[windows] @ times, n_pairs.sum(), digest, pairs, n_pairs
+        return *(times @ np.frombuffer(self.totals, np.int64).reshape(-1, 3)[numbers]), n_pairs.sum(), digest, pairs, n_pairs
 
 
 @cache

@@ -85,3 +85,15 @@ def test_no_rows_and_invalid_text(spark):
     assert alignment.align_tokens(spark.createDataFrame([], SCHEMA), "doc_id", "text", A, B).count() == 0
     odd = spark.sql("SELECT cast(NULL AS bigint) doc_id, cast(X'61FF62' AS string) text")
     assert [tuple(r) for r in alignment.align_tokens(odd, "doc_id", "text", A, B).collect()] == [(None, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_each_part_is_worked_out_once(monkeypatch):
+    aligner, learnt = alignment.Aligner(A, B), []
+    learn = aligner.learn
+    monkeypatch.setattr(aligner, "learn", lambda part: learnt.append(part) or learn(part))
+    first, second = aligner.align(b"the wind and the  storm"), aligner.align(b"wind the and  storm the")
+    assert learnt == [" the", " wind", " and", "  storm"]
+    assert first[:4] == second[:4] and first[4] != second[4]
+    monkeypatch.setattr(alignment, "REMEMBERED", 3)
+    assert aligner.align(b"the wind and the  storm")[:5] == first[:5]
+    assert learnt[4:] == learnt[:4]
