@@ -63,11 +63,15 @@ def shingles(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def sketch(found: np.ndarray) -> bytes:
-    """Per hash function, 32 bits of the token that it puts first."""
+    """Per hash function, 32 bits of the token that it puts first: one byte of each, then the other three of each.
+
+    The first ``SKETCH`` bytes are enough to compare sets, as other tokens agree in them once in 256 times.
+    """
     least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(found), 1024):
         np.minimum(least, (found[at:at + 1024, None] * ODD[:SKETCH]).min(axis=0), out=least)
-    return least.astype("<u4").tobytes()
+    of_token = least.astype(">u4").view(np.uint8).reshape(SKETCH, 4)
+    return of_token[:, 0].tobytes() + of_token[:, 1:].tobytes()
 
 
 def describe(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -115,15 +119,20 @@ def confirm(pairs: DataFrame, full: DataFrame, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ trees
+def brief(rows: DataFrame) -> DataFrame:
+    """``rows`` with only that part of each ``sketch`` that sets are compared by."""
+    return rows.withColumn("sketch", F.substr("sketch", F.lit(1), F.lit(SKETCH)))
+
+
 def branch(rows: DataFrame) -> DataFrame:
-    """The children (node) that the sets of each node go on to; ``rows``: node, set, sketch."""
+    """The children (node) that the sets of each node go on to; ``rows`` and result: node, set, sketch."""
     def pick(k: int) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(k)), F.lit(SKETCH)).cast("int")
 
     second = F.when(uniform(F.col("node"), F.lit(2)) < 100 / PERCENT - 1, pick(1))
     picked = rows.select("node", "set", "sketch", F.explode(F.array_compact(F.array_distinct(F.array(pick(0), second)))).alias("pick"))
-    token = F.substr("sketch", 4 * F.col("pick") + 1, F.lit(4))
-    return picked.select(F.xxhash64("node", "pick", token).alias("node"), "set")
+    token = F.substr("sketch", F.col("pick") + 1, F.lit(1)), F.substr("sketch", SKETCH + 3 * F.col("pick") + 1, F.lit(3))
+    return picked.select(F.xxhash64("node", "pick", *token).alias("node"), "set", "sketch")
 
 
 def same_tokens(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -131,7 +140,8 @@ def same_tokens(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, SKETCH)
+    """The bytes that sets are compared by, a row for each sketch, be it whole or brief."""
+    return np.frombuffer(b"".join(x[:SKETCH] for x in column.to_pylist()), np.uint8).reshape(-1, SKETCH)
 
 
 def near_first(rows: DataFrame) -> DataFrame:
@@ -165,7 +175,7 @@ def grow(sets: DataFrame, texts: DataFrame, home: str, small: int = SMALL, trees
     done, links, level = [], [], 0
     while True:
         at = f"{home}/level-{level}"
-        branch(rows).write.parquet(f"{at}/children")
+        branch(rows).select("node", "set").write.parquet(f"{at}/children")
         children = spark.read.parquet(f"{at}/children")
         children.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{at}/sizes")
         sizes = spark.read.parquet(f"{at}/sizes").select("node", "n")
@@ -174,10 +184,11 @@ def grow(sets: DataFrame, texts: DataFrame, home: str, small: int = SMALL, trees
         done.append(f"{at}/small")
         if large.isEmpty():
             break
-        children.join(large, "node").join(sets.select("set", "sketch"), "set").write.parquet(f"{at}/large")
+        # Branching again costs less than to send the sketches of all sets to those that go on.
+        branch(rows).join(large, "node").write.parquet(f"{at}/large")
         rows = spark.read.parquet(f"{at}/large")
 
-        near_first(rows).write.parquet(f"{at}/looks")
+        near_first(brief(rows)).write.parquet(f"{at}/looks")
         looks = spark.read.parquet(f"{at}/looks")
         dense = cut(looks, small)[1]
         if not dense.isEmpty():
@@ -186,9 +197,10 @@ def grow(sets: DataFrame, texts: DataFrame, home: str, small: int = SMALL, trees
                 F.col("a").alias("first"), F.col("b").alias("set"), F.lit(True).alias("linked"))
             parts, dense = cut(looks.join(near, ["first", "set"], "left").withColumn("near", F.coalesce("linked", F.lit(False))), small)
             parts.write.parquet(f"{at}/parts")
+            dense.write.parquet(f"{at}/dense")
             links.append(f"{at}/links")
             done.append(f"{at}/parts")
-            rows = rows.join(dense, "node", "left_anti")
+            rows = rows.join(bounded(spark.read.parquet(f"{at}/dense")), "node", "left_anti")
         level += 1
     found = spark.read.schema(LINKS).parquet(*links) if links else spark.createDataFrame([], LINKS)
     return spark.read.schema("node long, set long").parquet(*done), found
@@ -284,10 +296,13 @@ def propose(nodes: DataFrame) -> DataFrame:
 
 
 def unsettled(proposed: DataFrame, groups: DataFrame) -> DataFrame:
-    """The sets (node, set, group) of each family of ``proposed`` that ``groups`` (set, label) don't put into one group."""
+    """The sets (node, set, group) of each family of ``proposed`` that ``groups`` (set, label) don't put into one group.
+
+    Families of two are settled: their only pair was proposed, so it is known not to hold.
+    """
     members = (proposed.select(F.col("family").alias("node"), F.explode(F.array("a", "b")).alias("set")).distinct()
                .join(groups, "set", "left").select("node", "set", F.coalesce("label", "set").alias("group")))
-    apart = members.groupBy("node").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    apart = members.groupBy("node").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n")).where("least != most AND n > 2")
     return members.join(apart.select("node"), "node")
 
 
@@ -333,7 +348,7 @@ def near_copies(rows: DataFrame, id_column: str, text_column: str, small: int =
     texts = rows.select(quoted(text_column).alias("text"), F.xxhash64(quoted(text_column)).alias("text_hash"))
 
     nodes, links = grow(sets, texts, home, small, trees)
-    sketches_of = sets.select("set", "sketch")
+    sketches_of = brief(sets.select("set", "sketch"))
     propose(nodes.join(sketches_of, "set")).write.parquet(f"{home}/first")
     proposed = spark.read.schema(FAMILIES).parquet(f"{home}/first")
     first = proposed.select("a", "b").distinct()

@@ -72,3 +72,18 @@ def test_sets_that_meet_in_many_nodes_are_checked_once(spark):
 
     assert left((1, 1), (2, 1)) == [(1, 1), (2, 1), (3, 3)]
     assert left((1, 1), (2, 1), (3, 1)) == []
+
+
+def test_a_pair_that_does_not_hold_is_not_checked_again(spark):
+    alike = chosen_paths.sketch(chosen_paths.shingles(b"a b c d e f g"))
+    proposed = chosen_paths.propose(spark.createDataFrame([(1, 1, alike), (1, 2, alike)], "node long, set long, sketch binary"))
+    assert proposed.count() == 1
+    assert chosen_paths.unsettled(proposed, spark.createDataFrame([(1, 1), (2, 2)], "set long, label long")).count() == 0
+
+
+def test_a_quarter_of_each_sketch_is_enough_to_compare_sets(spark):
+    texts = [f"word{k}" for k in range(600)] + ["a b c d e f g"] * 2
+    rows = [(1, k, chosen_paths.sketch(chosen_paths.shingles(t.encode()))) for k, t in enumerate(texts)]
+    nodes = chosen_paths.brief(spark.createDataFrame(rows, "node long, set long, sketch binary"))
+    assert {len(r.sketch) for r in nodes.collect()} == {chosen_paths.SKETCH}
+    assert [(r.a, r.b) for r in chosen_paths.propose(nodes).collect()] == [(600, 601)]
