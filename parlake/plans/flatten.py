transform_all_models: read and parse each dataset once for all runs

Symptom: Every run of transform_all_models read the landed files again and parsed every document again, changed or not.
Evidence: With three cut-offs each dataset was scanned and ranked three times: 2,000,107 rows read and 185 MB shuffled over 0.05 GB of landed files.
Fix: One pass finds which text of each member is current at each cut-off. A text that several runs see is parsed once, and a run only compares rows that the run before has not seen, or that have no key.
Effect: at 1 GB of input CPU 1254 -> 1281 s, shuffle 1.76 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.07 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 3157 -> 2746 s, shuffle 11.97 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 28.63 -> 17.30 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1244 -> 1050 s, shuffle 1.76 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -2,7 +2,8 @@
 
 Each ``flatten_*`` function takes documents (``member``, ``landed_at``, ``content``), keeps the
 valid JSON objects, parses each once and returns the model's rows with ``date_T_insert`` set to
-``load_time`` (a timestamp, or a column such as the landing time). They never write.
+``load_time`` (a timestamp, or a column such as the landing time). They never write. The models that are
+kept incrementally also take ``keep``: columns of the documents that each of their rows gets.
 """
 
 from __future__ import annotations
@@ -207,15 +208,15 @@ COSIGNER_COLUMNS = ["uid", "acteurRef", "date_T_insert"]
 
 # ---------------------------------------------------------------- entity models
 
-def flatten_actors(docs: DataFrame, load_time=None, nil_aware: bool = False) -> DataFrame:
+def flatten_actors(docs: DataFrame, load_time=None, nil_aware: bool = False, keep=()) -> DataFrame:
     """One row per person document; with ``nil_aware`` nil-marker objects become NULL."""
     cols = project(F.col("doc"), ACTOR_FIELDS)
     if not nil_aware:
-        return parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at"]).select(*cols, stamp(load_time))
+        return parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at", *keep]).select(*keep, *cols, stamp(load_time))
     nodes = F.from_json("content", ACTOR_NODES_SCHEMA, STRICT_JSON)
-    parsed = (parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at", "content"])
-              .select("landed_at", "doc", F.explode(F.array(nodes)).alias("nodes")))
-    return parsed.select(*[unless_nil(c, at_path(F.col("nodes"), path)).alias(name)
+    parsed = (parse_valid(docs, ACTOR_SCHEMA, keep=["landed_at", "content", *keep])
+              .select("landed_at", *keep, "doc", F.explode(F.array(nodes)).alias("nodes")))
+    return parsed.select(*keep, *[unless_nil(c, at_path(F.col("nodes"), path)).alias(name)
                            for c, (name, path) in zip(cols, ACTOR_FIELDS)], stamp(load_time))
 
 
@@ -226,9 +227,9 @@ def mandate_elements(docs: DataFrame, element_schema: T.StructType, keep=()) ->
     return parsed.select("member", "landed_at", *keep, F.explode(mandates).alias("m"))
 
 
-def flatten_mandates(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_mandates(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per mandate nested in a person document."""
-    return mandate_elements(docs, MANDATE_SCHEMA).select(*project(F.col("m"), MANDATE_FIELDS), stamp(load_time))
+    return mandate_elements(docs, MANDATE_SCHEMA, keep).select(*keep, *project(F.col("m"), MANDATE_FIELDS), stamp(load_time))
 
 
 def flatten_mandate_bodies(docs: DataFrame) -> DataFrame:
@@ -250,21 +251,22 @@ def flatten_terms(docs: DataFrame, wanted: Column | None = None) -> DataFrame:
                     F.explode(variant_values(F.col("m.organes.organeRef"))).alias("organeRef"))
 
 
-def flatten_bodies(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_bodies(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per body document."""
-    return parse_valid(docs, BODY_SCHEMA, keep=["landed_at"]).select(*project(F.col("doc"), BODY_FIELDS), stamp(load_time))
+    return parse_valid(docs, BODY_SCHEMA, keep=["landed_at", *keep]).select(*keep, *project(F.col("doc"), BODY_FIELDS),
+                                                                            stamp(load_time))
 
 
-def flatten_countries(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_countries(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per country document; codes stay text so leading zeros are kept."""
-    return parse_valid(docs, COUNTRY_SCHEMA, keep=["landed_at"]).select(*project(F.col("doc"), COUNTRY_FIELDS),
-                                                                         stamp(load_time))
+    return parse_valid(docs, COUNTRY_SCHEMA, keep=["landed_at", *keep]).select(*keep, *project(F.col("doc"), COUNTRY_FIELDS),
+                                                                               stamp(load_time))
 
 
-def flatten_meetings(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_meetings(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per meeting document; agenda items stay as text (a list as JSON text)."""
-    return parse_valid(docs, MEETING_SCHEMA, keep=["landed_at"]).select(*project(F.col("doc"), MEETING_FIELDS),
-                                                                         stamp(load_time))
+    return parse_valid(docs, MEETING_SCHEMA, keep=["landed_at", *keep]).select(*keep, *project(F.col("doc"), MEETING_FIELDS),
+                                                                               stamp(load_time))
 
 
 def flatten_meeting_agenda_items(docs: DataFrame) -> DataFrame:
@@ -288,13 +290,13 @@ def parse_ballots(docs: DataFrame, keep=("member", "landed_at")) -> DataFrame:
     return parse_valid(docs, BALLOT_SCHEMA, keep=list(keep))
 
 
-def ballot_rows(parsed: DataFrame, load_time=None) -> DataFrame:
-    return parsed.select(stamp(load_time), *project(F.col("doc"), BALLOT_FIELDS))
+def ballot_rows(parsed: DataFrame, load_time=None, keep=()) -> DataFrame:
+    return parsed.select(*keep, stamp(load_time), *project(F.col("doc"), BALLOT_FIELDS))
 
 
-def flatten_ballots(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_ballots(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per ballot document, ``date_T_insert`` first."""
-    return ballot_rows(parse_ballots(docs, keep=["landed_at"]), load_time)
+    return ballot_rows(parse_ballots(docs, keep=["landed_at", *keep]), load_time, keep)
 
 
 def ballot_groups(parsed: DataFrame, keep=()) -> DataFrame:
@@ -322,10 +324,10 @@ def vote_rows(groups: DataFrame, load_time=None, keep=()) -> DataFrame:
                          stamp(load_time))
 
 
-def flatten_ballot_votes(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_ballot_votes(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per ballot, political group, vote position and named voter."""
-    groups = ballot_groups(parse_ballots(docs, keep=["landed_at"]), keep=["landed_at"])
-    return vote_rows(groups, load_time, keep=["landed_at"]).drop("landed_at")
+    kept = ["landed_at", *keep]
+    return vote_rows(ballot_groups(parse_ballots(docs, keep=kept), keep=kept), load_time, keep=kept).drop("landed_at")
 
 
 def dated_votes(docs: DataFrame) -> DataFrame:
@@ -348,14 +350,14 @@ def parse_amendments(docs: DataFrame, keep=("member", "landed_at")) -> DataFrame
     return parse_valid(docs, AMENDMENT_SCHEMA, keep=list(keep))
 
 
-def amendment_rows(parsed: DataFrame, load_time=None) -> DataFrame:
-    return parsed.select(*project(F.col("doc"), AMENDMENT_FIELDS), *amendment_path_columns(F.col("member")),
+def amendment_rows(parsed: DataFrame, load_time=None, keep=()) -> DataFrame:
+    return parsed.select(*keep, *project(F.col("doc"), AMENDMENT_FIELDS), *amendment_path_columns(F.col("member")),
                          stamp(load_time))
 
 
-def flatten_amendments(docs: DataFrame, load_time=None) -> DataFrame:
+def flatten_amendments(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
     """One row per amendment: author, life cycle, state and the identifiers in its path."""
-    return amendment_rows(parse_amendments(docs), load_time)
+    return amendment_rows(parse_amendments(docs, keep=["member", "landed_at", *keep]), load_time, keep)
 
 
 def cosigner_values(doc: Column) -> Column:
@@ -381,8 +383,8 @@ def cosigner_rows(parsed: DataFrame, load_time=None, keep=()) -> DataFrame:
                          stamp(load_time))
 
 
-def flatten_amendment_cosigners(docs: DataFrame, load_time=None) -> DataFrame:
-    return cosigner_rows(parse_amendments(docs, keep=["landed_at"]), load_time)
+def flatten_amendment_cosigners(docs: DataFrame, load_time=None, keep=()) -> DataFrame:
+    return cosigner_rows(parse_amendments(docs, keep=["landed_at", *keep]), load_time, keep)
 
 
 def flatten_signatures(docs: DataFrame) -> DataFrame:

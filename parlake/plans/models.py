@@ -8,6 +8,7 @@ stamped on every row as ``date_T_insert``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,8 @@ DOCUMENT_SOURCES = {
 
 
 def documents(spark: SparkSession, tables_dir: str, dataset: str,
-              cutoff: dt.datetime | None = None) -> DataFrame:
-    """The documents a load of ``dataset`` sees: per member, its latest landing (up to ``cutoff``)."""
+              cutoff: dt.datetime | Sequence[dt.datetime] | None = None) -> DataFrame:
+    """The documents a load of ``dataset`` sees: per member, its latest landing (up to ``cutoff``, or at each of several)."""
     table, prefix = DOCUMENT_SOURCES[dataset]
     return latest_landings(read_table(spark, tables_dir, table), prefix, ".json", cutoff)
 

@@ -71,6 +71,25 @@ def read_model(spark: SparkSession, root: str, model: str) -> DataFrame:
     return ManagedTable(spark, f"{root}/{model}").read({run for run, name in done if name == model})
 
 
+def rows_at_each(spark: SparkSession, tables_dir: str, model_names: Sequence[str],
+                 cutoffs: Sequence[dt.datetime]) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """By model, the rows of all documents that a run at one of ``cutoffs`` sees; ``current`` tells which runs do.
+
+    Each dataset is read once, and a text that several runs see is parsed once. What several models or runs take
+    from is persisted, and spills to disk when it outgrows memory. Also returns the documents that models share.
+    """
+    rows, shared = {}, []
+    wanted = sorted((MODELS_BY_NAME[name] for name in model_names), key=lambda m: m.dataset)
+    for dataset, group in groupby(wanted, lambda m: m.dataset):
+        docs, group = models.documents(spark, tables_dir, dataset, cutoffs), list(group)
+        if len(group) > 1:
+            shared.append(docs.persist(StorageLevel.MEMORY_AND_DISK))
+        for m in group:
+            found = m.flatten(docs, cutoffs[0], keep=["current"])
+            rows[m.name] = found.persist(StorageLevel.MEMORY_AND_DISK) if len(cutoffs) > 1 else found
+    return rows, shared
+
+
 def run_incremental(spark: SparkSession, tables_dir: str, model_names: Sequence[str],
                     cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS, target_root: str | None = None) -> tuple[
                         dict[str, ManagedTable], list[tuple]]:
@@ -81,27 +100,36 @@ def run_incremental(spark: SparkSession, tables_dir: str, model_names: Sequence[
     root = target_root or work_dir(spark, "models")
     targets = {name: ManagedTable(spark, f"{root}/{name}") for name in model_names}
     finished, report = finished_runs(spark, root), []
-    for run_no, cutoff in enumerate(cutoffs, start=1):
-        # Models of one dataset share the run's documents: the latest-landing shuffle runs once
-        # per dataset and run, and the persisted rows spill to disk when they outgrow memory.
-        docs_cache: dict[str, DataFrame] = {}
-        shared = {ds for ds in (MODELS_BY_NAME[n].dataset for n in model_names)
-                  if sum(MODELS_BY_NAME[n].dataset == ds for n in model_names) > 1}
+    runs = {f"run-{run_no:04d}": cutoff for run_no, cutoff in enumerate(cutoffs, start=1)}
+    written = {name: {p["name"] for p in table.parts()} for name, table in targets.items()}
+    # A restarted job only looks at what its unfinished runs see.
+    left = [run for run in runs if any(run not in done for done in written.values())]
+    unfinished = [name for name in model_names if not written[name].issuperset(left)]
+    rows, shared = rows_at_each(spark, tables_dir, unfinished, [runs[run] for run in left])
+    for run_no, (run, cutoff) in enumerate(runs.items(), start=1):
         for name in model_names:
             m = MODELS_BY_NAME[name]
-            if m.dataset not in docs_cache:
-                docs = models.documents(spark, tables_dir, m.dataset, cutoff)
-                docs_cache[m.dataset] = docs.persist(StorageLevel.MEMORY_AND_DISK) if m.dataset in shared else docs
-            batch = m.flatten(docs_cache[m.dataset], cutoff)
-            apply = append_new_parents if m.by_parent else append_new_keys
-            part = apply(targets[name], batch, m.key, f"run-{run_no:04d}")
+            if run in written[name]:
+                part = next(p for p in targets[name].parts() if p["name"] == run)
+            else:
+                at = left.index(run)
+                batch = rows[name].where(F.col("current")[at])
+                if at > 0 and left[at - 1] not in written[name]:
+                    # The run before has added all keys that it saw. Rows without a key are added by every run.
+                    batch = batch.where(~F.col("current")[at - 1] | F.col(m.key).isNull())
+                batch = batch.drop("current").withColumn("date_T_insert", fl.stamp(cutoff))
+                apply = append_new_parents if m.by_parent else append_new_keys
+                part = apply(targets[name], batch, m.key, run)
             report.append((name, run_no, int(part["rows"]), int(targets[name].row_count())))
-        for docs in docs_cache.values():
-            docs.unpersist()
         known = {p["name"] for p in finished.parts()}
-        entries = [f"run-{run_no:04d}/{name}" for name in model_names]
+        entries = [f"{run}/{name}" for name in model_names]
         finished.commit_parts([{"name": e, "path": "", "rows": 0} for e in entries if e not in known],
                               REPORT_SCHEMA, replace=False)
+        # From here on the runs have the models' rows.
+        for docs in shared:
+            docs.unpersist()
+    for found in rows.values():
+        found.unpersist()
     return targets, report
 
 
