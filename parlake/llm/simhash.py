op5_simhash_copies: find links once and look each pair up from one side

Symptom: Grouping near copies shuffled more than twice the size of its input.
Evidence: The links between fingerprints were computed twice, for the nodes and for the links of the components, and each pair was looked up from both sides: 1117 MB shuffled over 0.51 GB.
Fix: Write the links once and take nodes and links from there. Of two fingerprints that differ in a bit, only the one that has it set looks for the other.
Effect: at 0.6 GB of input CPU 492 -> 514 s, shuffle 1.75 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.64 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 3306 -> 3099 s, shuffle 17.12 -> 6.47 GB, spill 7.10 -> 3.55 GB, read 6.57 -> 6.43 GB, longest task 34 -> 47 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 491 -> 579 s, shuffle 1.38 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,8 +8,9 @@ three bits without listing all pairs of a group:
 2. The rest is found between the groups of step 1 by the pigeonring principle: with the bits in a ring
    of four segments, two fingerprints at distance d <= 3 have a segment from which on every chain of
    k segments differs in at most k * 3 / 4 bits: none in the first, one in the first two, two in the
-   first three. Entries are made for the first two segments, with every bit of the second one changed
-   in turn; the longer chain is checked before the full distance.
+   first three. Entries are made for the first two segments, with every bit that is set in the second one
+   cleared in turn, as of two fingerprints that differ in a bit, one has it set; the longer chain is checked
+   before the full distance.
 
 Tables of fingerprints grow with the texts, so their joins are merge joins: none is broadcast through the driver.
 """
@@ -80,19 +81,21 @@ def far_links(prints: DataFrame) -> DataFrame:
     def segment(bits, i):
         return F.shiftrightunsigned(bits, SEGMENT_BITS * (i % SEGMENTS)).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
 
-    def entry(i, flipped):
+    def entry(i, cleared):
         second = segment(F.col("bits"), i + 1)
-        changed = F.when(flipped < 0, second).otherwise(second.bitwiseXOR(_bit(flipped)))
+        changed = F.when(cleared < 0, second).when(second.bitwiseAND(_bit(cleared)) != 0, second.bitwiseXOR(_bit(cleared)))
         return F.struct(F.lit(i).alias("i"), F.shiftleft(segment(F.col("bits"), i), SEGMENT_BITS).bitwiseOR(changed).alias("entry"))
 
     index = prints.select("bits", "label", F.inline(F.array(*[entry(i, F.lit(-1)) for i in range(SEGMENTS)])))
     probes = prints.select("bits", "label", F.explode(F.sequence(F.lit(-1), F.lit(SEGMENT_BITS - 1))).alias("k")).select(
         F.col("bits").alias("other"), F.col("label").alias("other_label"),
-        F.inline(F.array(*[entry(i, F.col("k")) for i in range(SEGMENTS)])))
+        F.inline(F.array(*[entry(i, F.col("k")) for i in range(SEGMENTS)]))).where("entry IS NOT NULL")
     apart = F.col("bits").bitwiseXOR(F.col("other"))
     third = F.get(F.array(*[segment(apart, i + 1) + F.shiftleft(segment(apart, i + 2), SEGMENT_BITS) for i in range(SEGMENTS)]), F.col("i"))
+    # Fingerprints with the same second segment find each other, others are found from one side only.
+    once = (F.col("bits") < F.col("other")) | (third.bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)) != 0)
     pairs = index.join(probes.hint("merge"), ["i", "entry"]).where(
-        (F.col("bits") < F.col("other")) & (F.col("label") != F.col("other_label"))
+        once & (F.col("label") != F.col("other_label"))
         & (F.bit_count(third) <= 2) & (F.bit_count(apart) <= MOST_BITS))
     return pairs.select(F.col("label").alias("src"), F.col("other_label").alias("dst")).distinct()
 

@@ -52,10 +52,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     table, as the broadcasts of many steps would add up in the driver's memory.
     """
     spark, home = edges.sparkSession, work_dir(edges.sparkSession, "components")
-    e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    # Nodes and links both come from what is written here, as the edges may be costly to find.
+    e = _kept(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+              .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct(), f"{home}/links-0")
     nodes = e.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = _kept(e.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .distinct(), f"{home}/links-0")
+    links = e.where(F.col("a") != F.col("b"))
 
     def least_known(rows):
         """Each row (a, b) with the least of a and all b that a is linked to."""

@@ -281,6 +281,16 @@ def test_groups_equal_all_pairs(spark, docs):
     assert len(set(zip(map(got.get, want), want.values(), strict=True))) == len(set(got.values())) == len(set(want.values()))
 
 
+def test_far_links_look_each_pair_up_from_one_side(spark):
+    # Three bits apart, in each segment of the ring in turn; the lesser one has the bit of a segment set or not.
+    pairs = [(x, x ^ (1 << 16 * i | 1 << (16 * i + 18) % 64 | 1 << (16 * i + 21) % 64)) for i in range(4) for x in (i + 1 << 40, 0x0FFF << 4 * i)]
+    signed = [tuple(x - (1 << 64) if x >> 63 else x for x in pair) for pair in pairs]
+    prints = spark.createDataFrame([(x, x) for pair in signed for x in pair], "bits long, label long")
+    links = {frozenset(r) for r in simhash.far_links(prints).collect()}
+    every = [x for pair in signed for x in pair]
+    assert links == {frozenset((a, b)) for a in every for b in every if a != b and ((a ^ b) % (1 << 64)).bit_count() <= 3}
+
+
 def test_fingerprints_and_one_of_each(docs):
     rows = {r.doc_id: r for r in simhash.near_copies(docs, "doc_id", "text").collect()}
     for k, text in texts_of(docs).items():
